@@ -238,7 +238,10 @@ def top_teams_by_wins(wins: DataFrame, n: int = 5) -> DataFrame:
 def top_team_games(team_games: DataFrame, top: DataFrame) -> DataFrame:
     """Team-game totals of each season's top teams, won or lost; each row once."""
     keys = top.select("game_season", "team_full_name").distinct()
-    return team_games.join(F.broadcast(keys), ["game_season", "team_full_name"], "left_semi")
+    match = (team_games["game_season"] == keys["game_season"]) & (
+        team_games["team_full_name"] == keys["team_full_name"]
+    )
+    return team_games.join(F.broadcast(keys), match, "left_semi")
 
 
 def top_teams_average(team_games: DataFrame, top: DataFrame) -> DataFrame:

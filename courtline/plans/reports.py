@@ -111,7 +111,8 @@ def player_history(active: DataFrame, name: str | None = None) -> DataFrame:
     """
     if name is not None:
         return active.filter(F.col("player") == F.lit(name))
-    return active.join(F.broadcast(most_common_name(active)), "player", "left_semi")
+    chosen = most_common_name(active)
+    return active.join(F.broadcast(chosen), active["player"] == chosen["player"], "left_semi")
 
 
 def team_roster_efficiency(active: DataFrame, team: str, season: int = DEFAULT_SEASON) -> DataFrame:
