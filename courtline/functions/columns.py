@@ -53,13 +53,19 @@ def composite_key(*parts: str | Column, sep: str = "|") -> Column:
     return F.concat_ws(sep, *[col(p) for p in parts])
 
 
-def ntz_as_utc(c: str | Column) -> Column:
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00", "Etc/GMT", "Universal", "Zulu"}
+
+
+def ntz_as_utc(c: str | Column, session_zone: str | None = None) -> Column:
     """Read a wall-clock timestamp without zone as a UTC instant.
 
-    The landed tables store UTC times without a zone. Building the instant from
-    its fields in UTC keeps the result independent of the session time zone.
+    The landed tables store UTC times without a zone. In a UTC session a cast
+    is exact; otherwise the instant is built from its fields in UTC, so the
+    result never depends on the session time zone.
     """
     ts = col(c)
+    if session_zone in UTC_ZONES:
+        return ts.cast("timestamp")
     return F.make_timestamp(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
         F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),

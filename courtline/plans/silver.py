@@ -208,6 +208,7 @@ def hashed_output(hashed: DataFrame) -> DataFrame:
 
 __all__ = [
     "DROPPED_PLAYER_ATTRIBUTES",
+    "HISTORY_NAMES",
     "accepted_rows",
     "attach_current_team",
     "box_scores_as_of",

@@ -12,8 +12,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.plans import gold, reports, silver
-from courtline.sources import tables
+from pyspark.sql import functions as F
+
+from courtline.plans import bronze, changes, gold, history, quality, reports, silver, summaries
+from courtline.session import new_work_path
+from courtline.sources import storage, tables
 
 # Report parameters used when a caller gives none.
 REPORT_TEAM = "Emberton Embers"
@@ -25,7 +28,19 @@ INCREMENT_CUT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 # ---- silver -----------------------------------------------------------------
 
 def _hashed(spark: SparkSession, root: str) -> DataFrame:
-    return silver.hashed_batches(tables.stat_lines(spark, root), tables.player_snapshots(spark, root))
+    """Conformed, fingerprinted rows of every landed file, staged once as a table.
+
+    Validation, first-delivery selection and quality reports all read these
+    rows; staging them means the as-of join and conversion run once per job.
+    """
+    rows = silver.hashed_batches(tables.stat_lines(spark, root), tables.player_snapshots(spark, root))
+    return storage.stage(rows, "hashed-batches")
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    """The refined history, staged once as a season-partitioned table."""
+    history_rows = silver.refine_history(_hashed(spark, root))
+    return storage.stage(history_rows, "history").select(*silver.HISTORY_NAMES)
 
 
 def flatten_stat_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +81,7 @@ def validate_unique_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def refine_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """The history of distinct versions after loading every landed stats file in order."""
-    return silver.refine_history(_hashed(spark, root))
+    return _history(spark, root)
 
 
 def current_box_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -217,3 +232,193 @@ def duplicate_player_season_keys(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct players per season and team played for."""
     return reports.approx_distinct_players(current_box_scores(spark, root))
+
+
+# ---- quality ----------------------------------------------------------------
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw stat lines delivered more than once as whole rows."""
+    return quality.duplicate_rows_report(tables.stat_lines(spark, root))
+
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed stats file: repeated rows and repeated or conflicting ids."""
+    return quality.snapshot_quality_report(tables.stat_lines(spark, root))
+
+
+def unparsed_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Stat lines whose minutes text is not a number."""
+    return quality.unparsed_minutes(tables.stat_lines(spark, root))
+
+
+def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprinted stat lines lacking an identifying value."""
+    return quality.null_key_rows(row_hash(spark, root))
+
+
+def history_hash_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How often each version was delivered again, over every landed file."""
+    return quality.history_hash_repeats(row_hash(spark, root))
+
+
+# ---- change tracking ----------------------------------------------------------
+
+def version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Restated player-games: versions, first and last load, changed fields."""
+    return changes.version_changes(refine_box_scores(spark, root))
+
+
+def latest_player_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The newest record of every player."""
+    return changes.latest_player_dimension(tables.player_snapshots(spark, root))
+
+
+def player_team_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose team changed between consecutive snapshots."""
+    return changes.player_team_changes(tables.player_snapshots(spark, root))
+
+
+# ---- bronze -----------------------------------------------------------------
+
+def failed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """API requests whose responses cannot be landed, with the reason."""
+    return bronze.failed_pages(tables.api_pages(spark, root))
+
+
+def page_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per paging run: announced, requested, landed, failed and missing pages."""
+    return bronze.page_fetch_report(tables.api_pages(spark, root))
+
+
+def land_api_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land every paging run's records as dated raw snapshots; returns the landed records.
+
+    Snapshots are written under ``target`` (default: a fresh folder under the
+    session's work folder). Failed pages are left out; see ``failed_pages``.
+    """
+    target = target or new_work_path(spark, "bronze")
+    records, _failures = bronze.land_api_snapshots(tables.api_pages(spark, root), target)
+    return records
+
+
+def parse_stat_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed stats records read against the declared stats schema."""
+    return bronze.parse_stat_records(tables.api_pages(spark, root))
+
+
+def parse_player_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed player records read against the declared player schema."""
+    return bronze.parse_player_records(tables.api_pages(spark, root))
+
+
+def union_inferred_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed stats records with fields added by the source kept as columns."""
+    return bronze.union_inferred_records(tables.api_pages(spark, root), new_work_path(spark, "inferred"))
+
+
+def route_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the landing folder routed to the stats and players loads."""
+    return bronze.route_landing_files(tables.landing_files(spark, root))
+
+
+# ---- stored tables and incremental loads -------------------------------------
+
+def _split_at(spark: SparkSession, root: str, cut: datetime):
+    """Fingerprinted rows of the files landed before ``cut`` and of those at or after it."""
+    hashed = _hashed(spark, root)
+    checks = silver.validate_unique_ids(hashed).select("source_file", F.col("batch_at").alias("_file_at"))
+    dated = hashed.join(checks, "source_file")
+    before = dated.filter(F.col("_file_at") < F.lit(cut)).drop("_file_at")
+    after = dated.filter(F.col("_file_at") >= F.lit(cut)).drop("_file_at")
+    return before, after
+
+
+def _history_before(spark: SparkSession, root: str, cut: datetime):
+    before, after = _split_at(spark, root, cut)
+    table = history.HistoryTable(spark, new_work_path(spark, "history"))
+    table.write_initial(silver.refine_history(before))
+    return table, after
+
+
+def merge_insert_new(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
+    """History of the files landed before ``cut``, then merged with the later accepted files.
+
+    The merge appends only versions whose fingerprint is new; it is run twice
+    to show that a repeated merge changes nothing. Returns the stored history.
+    """
+    table, after = _history_before(spark, root, cut)
+    source = silver.accepted_rows(after)
+    table.merge_insert_new(source)
+    table.merge_insert_new(source)
+    return table.read()
+
+
+def refresh_changed_seasons(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
+    """Seasons changed by an incremental load, with the summary partitions refreshed.
+
+    Builds both season tables from the history before ``cut``, merges the later
+    files, and recomputes and upserts only the seasons that received versions.
+    Returns, per changed season, the versions added and the new player-games.
+    """
+    table, after = _history_before(spark, root, cut)
+    player_path, team_path = new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons")
+    summaries.summarize(spark, table.read(), player_path, team_path)
+    target = storage.stage(table.read().select("source_key").distinct(), "target-keys")
+    _inserted, appended = table.merge_insert_new(silver.accepted_rows(after))
+    report = storage.stage(summaries.changed_seasons(appended, target), "changed-seasons")
+    seasons = storage.partition_values(report)
+    if seasons:
+        summaries.summarize(spark, table.read(), player_path, team_path, seasons)
+    return report
+
+
+def replay_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file in load order: rows in, accepted, versions added, history size."""
+    return history.replay_accounting(tables.stat_lines(spark, root), _hashed(spark, root))
+
+
+def _upsert_after_cut(spark: SparkSession, root: str, cut: datetime, build, read) -> DataFrame:
+    before, _after = _split_at(spark, root, cut)
+    path = new_work_path(spark, "season-table")
+    old_history = silver.refine_history(before)
+    rejected: dict = {}
+    summaries.upsert_or_report(spark, path, build(old_history), rejected, "old")
+    new_rows = build(refine_box_scores(spark, root))
+    summaries.upsert_or_report(spark, path, new_rows, rejected, "new")
+    summaries.upsert_or_report(spark, path, new_rows, rejected, "again")
+    stored = read(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], new_rows.schema)
+    return stored
+
+
+def upsert_player_seasons(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
+    """Player-season table after upserting full-history rows over rows from before ``cut``."""
+    return _upsert_after_cut(
+        spark, root, cut,
+        lambda h: gold.player_season_stats(silver.current_box_scores(h)),
+        summaries.read_player_seasons,
+    )
+
+
+def upsert_team_seasons(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
+    """Team-season table after upserting full-history rows over rows from before ``cut``."""
+    return _upsert_after_cut(
+        spark, root, cut,
+        lambda h: gold.team_benchmarks(silver.current_box_scores(h), h),
+        summaries.read_team_seasons,
+    )
+
+
+def summarize_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Gold job: build and upsert both season tables; returns the player-season rows.
+
+    The history is stored first (a written table cuts the lineage back to the
+    landed files); the job runs twice to show it leaves both tables unchanged.
+    """
+    table = history.HistoryTable(spark, new_work_path(spark, "history"))
+    table.write_initial(refine_box_scores(spark, root))
+    player_path, team_path = new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons")
+    summaries.summarize(spark, table.read(), player_path, team_path)
+    result = summaries.summarize(spark, table.read(), player_path, team_path)
+    return result.player_rows

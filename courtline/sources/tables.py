@@ -12,18 +12,33 @@ from pyspark.sql import types as T
 from courtline.functions.columns import ntz_as_utc
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A single large file written as one row group is read by one task, and all
+    per-row work before the first shuffle would run there. Such a scan is
+    redistributed round-robin across the cores; a scan that already has enough
+    splits (any large input on a cluster) is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet``, turning zone-less timestamps into UTC instants."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if not ntz:
         return df
-    return df.withColumns({c: ntz_as_utc(c) for c in ntz})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return df.withColumns({c: ntz_as_utc(c, zone) for c in ntz})
 
 
 def stat_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed stats records: one player in one game, as delivered, with file and landing time."""
-    return read_table(spark, root, "stat_lines")
+    return spread(read_table(spark, root, "stat_lines"))
 
 
 def player_snapshots(spark: SparkSession, root: str) -> DataFrame:
