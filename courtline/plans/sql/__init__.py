@@ -44,7 +44,11 @@ def statement(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
+    main = _sources()[name]
     if not deps:
-        return _sources()[name]
+        return main
     ctes = ",\n".join(f"{d} AS (\n{_sources()[d]}\n)" for d in deps)
-    return f"WITH {ctes}\n{_sources()[name]}"
+    body = re.sub(r"^(\s*--[^\n]*\n)*\s*", "", main)
+    if re.match(r"(?i)with\b", body):
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{main}"

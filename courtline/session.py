@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,12 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
+        # A single-machine session has no shared storage to name; a private folder serves.
+        configured = tempfile.mkdtemp(prefix="courtline-work-")
+        spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
