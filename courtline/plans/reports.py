@@ -160,3 +160,47 @@ def approx_distinct_players(current: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, for a quick look; no order is implied."""
     return df.limit(n)
+
+
+def season_report(
+    active: DataFrame, benchmarks: DataFrame, team: str, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    """The whole analysis as one long table: section, subject, metric, value.
+
+    Sections: the season profile, the correlation matrix, each season's median
+    efficiency, the team's below-median regulars and roster, the team against
+    the league benchmarks, and every season of the team's first below-median
+    player by name. Each section is a distributed query; they are unioned, so
+    nothing is collected to choose the drill-down player.
+    """
+    def long(df: DataFrame, section: str, subject, metrics: list[str]) -> DataFrame:
+        ids = df.select(
+            F.lit(section).alias("section"),
+            subject.cast("string").alias("subject"),
+            *[F.col(m).cast("double").alias(m) for m in metrics],
+        )
+        return ids.unpivot(["section", "subject"], metrics, "metric", "value")
+
+    below = below_median_players(active, season)
+    team_below = team_low_efficiency(below, team)
+    first_name = team_below.agg(F.min("player").alias("player"))
+    drill = active.join(F.broadcast(first_name), "player", "left_semi")
+    parts = [
+        long(season_describe(active, season), "describe", F.col("metric"), ["n", "mean", "stddev", "min", "max"]),
+        metric_correlations(active).select(
+            F.lit("correlation").alias("section"), F.col("x").alias("subject"), F.col("y").alias("metric"),
+            F.col("r").alias("value"),
+        ),
+        long(median_per_by_season(active), "median_per", F.col("game_season"), ["players", "median_per"]),
+        long(team_below, "team_low_efficiency", F.concat_ws(" #", "player", "player_id"), ["per", "mpg"]),
+        long(team_roster_efficiency(active, team, season), "team_roster", F.concat_ws(" #", "player", "player_id"),
+             ["per", "mpg"]),
+        long(team_vs_league(benchmarks, team, season), "team_vs_league", F.col("team_full_name"),
+             ["ppg", "apg", "rpg", "spg", "bpg", "tpg", "fg_pct", "fg3_pct", "ft_pct"]),
+        long(drill, "player_history", F.concat_ws(" | ", "player", "game_season", "team_full_name_current"),
+             ["gp", "mpg", "ppg", "per", "ts", "efg"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -224,6 +224,14 @@ def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
     return reports.metric_correlations(active_players(spark, root))
 
 
+def season_efficiency_report(spark: SparkSession, root: str, team: str = REPORT_TEAM) -> DataFrame:
+    """The analysis as one long table: profile, correlations, medians, team and player drill-downs."""
+    player_seasons = storage.stage(player_season_stats(spark, root), "player-seasons")
+    history = refine_box_scores(spark, root)
+    benchmarks = gold.team_benchmarks(silver.current_box_scores(history), history)
+    return reports.season_report(reports.active_players(player_seasons), benchmarks, team, REPORT_SEASON)
+
+
 def duplicate_player_season_keys(spark: SparkSession, root: str) -> DataFrame:
     """Player-season keys that occur more than once."""
     return reports.duplicate_player_season_keys(player_season_stats(spark, root))
@@ -321,6 +329,21 @@ def route_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return bronze.route_landing_files(tables.landing_files(spark, root))
 
 
+def fetch_api_pages(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+    """Re-run the recorded paging runs: plan pages from each probe and replay the responses.
+
+    Live runs use ``api_fetch.fetch_pages`` with an ``HttpFetcher``; here the
+    recorded responses stand in for the API, so the job reproduces what a
+    fetch would have returned, one row per planned page.
+    """
+    from courtline.sources import api_fetch
+
+    pages = tables.api_pages(spark, root)
+    probes = pages.filter(F.col("page").isNull())
+    requests = api_fetch.plan_requests(probes, first_page=1)
+    return api_fetch.replay_pages(requests, pages, max_attempts)
+
+
 # ---- stored tables and incremental loads -------------------------------------
 
 def _split_at(spark: SparkSession, root: str, cut: datetime):
