@@ -32,15 +32,23 @@ def is_number_text(c: str | Column) -> Column:
     return trim_blanks(c).rlike(NUMBER_TEXT)
 
 
-def minutes_played(c: str | Column) -> Column:
+CLOCK_TEXT = r"^([0-9]+):([0-5][0-9])$"
+
+
+def minutes_played(c: str | Column, clock: bool = False) -> Column:
     """Minutes text as an int: whole numbers as is, decimals truncated, else NULL.
 
     Clock-style text such as '34:12' and empty text give NULL rather than an
-    error, so one odd value never aborts a load.
+    error, so one odd value never aborts a load. With ``clock`` the minutes
+    part of 'MM:SS' text is read instead (seconds truncated).
     """
     text = trim_blanks(c)
     as_decimal = text.try_cast("decimal(38,9)")
-    return F.when(text.rlike(NUMBER_TEXT), as_decimal.try_cast("int"))
+    number = F.when(text.rlike(NUMBER_TEXT), as_decimal.try_cast("int"))
+    if not clock:
+        return number
+    minutes = F.regexp_extract(text, CLOCK_TEXT, 1).try_cast("int")
+    return F.coalesce(number, F.when(text.rlike(CLOCK_TEXT), minutes))
 
 
 def id_text(c: str | Column) -> Column:

@@ -53,28 +53,49 @@ def pearson(x: Column, y: Column) -> tuple[Column, Column]:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson coefficients of every ordered pair of ``columns``, NULLs dropped pair by pair.
 
-    One aggregation computes each unordered pair once; the result is unpivoted
-    to one row per ordered pair (x, y), diagonal included, so r(x, y) and
+    Each row is expanded into its unordered pairs (x, y values side by side),
+    and one aggregation per pair computes the count and the co-moments; with
+    map-side combining every task sends one partial row per pair. The result is
+    mirrored to one row per ordered pair, diagonal included, so r(x, y) and
     r(y, x) are the same number. A constant column gives NULL, not an error.
     """
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    for i, j in pairs:
-        n, r = pearson(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double"))
-        aggs += [n.cast("bigint").alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            a, b = min(i, j), max(i, j)
-            r = F.col(f"r_{a}_{b}")
-            if i == j:
-                # The coefficient of a variable with itself is 1 wherever it is defined.
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            rows.append(
-                F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"n_{a}_{b}").alias("n"), r.alias("r"))
+    expanded = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"), F.lit(j).alias("j"),
+                        F.col(columns[i]).cast("double").alias("a"), F.col(columns[j]).cast("double").alias("b"),
+                    )
+                    for i, j in pairs
+                ]
             )
-    return wide.select(F.inline(F.array(*rows)))
+        )
+    )
+    n, r = pearson(F.col("a"), F.col("b"))
+    computed = expanded.groupBy("i", "j").agg(n.cast("bigint").alias("n"), r.alias("r"))
+    # Pairs that no row reached (an empty input) still get a row, with n = 0.
+    every_pair = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    per_pair = every_pair.join(computed, ["i", "j"], "left").select(
+        "i", "j", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"), "r"
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    both = per_pair.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("i").alias("xi"), F.col("j").alias("yi"), "n", "r"),
+                F.struct(F.col("j").alias("xi"), F.col("i").alias("yi"), "n", "r"),
+            )
+        )
+    ).dropDuplicates(["xi", "yi"])
+    diagonal_r = F.when(F.col("xi") == F.col("yi"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    return both.select(
+        F.element_at(names, F.col("xi") + 1).alias("x"),
+        F.element_at(names, F.col("yi") + 1).alias("y"),
+        "n",
+        diagonal_r.alias("r"),
+    )
 
 
 def group_median(df: DataFrame, by: list[str], value: str, count_name: str = "n") -> DataFrame:

@@ -183,11 +183,18 @@ def league_average(team_games: DataFrame) -> DataFrame:
     return cohort_average(team_games, LEAGUE_OVERALL)
 
 
-def game_winner() -> Column:
-    """Home team when its score is strictly greater, otherwise the visitor (ties, NULLs included)."""
-    return F.when(
-        F.col("game_home_team_score") > F.col("game_visitor_team_score"), F.col("game_home_team_id")
-    ).otherwise(F.col("game_visitor_team_id"))
+def game_winner(decided_only: bool = False) -> Column:
+    """Home team when its score is strictly greater, otherwise the visitor (ties, NULLs included).
+
+    With ``decided_only`` a tie, a missing score or a game not yet final has no winner.
+    """
+    home, visitor = F.col("game_home_team_score"), F.col("game_visitor_team_score")
+    if decided_only:
+        final = F.col("game_status") == F.lit("Final")
+        return F.when(final & (home > visitor), F.col("game_home_team_id")).when(
+            final & (visitor > home), F.col("game_visitor_team_id")
+        )
+    return F.when(home > visitor, F.col("game_home_team_id")).otherwise(F.col("game_visitor_team_id"))
 
 
 GAME_RESULT_COLUMNS = [
@@ -256,3 +263,33 @@ def team_benchmarks(current: DataFrame, history: DataFrame) -> DataFrame:
     return team_season_stats(games).unionByName(league_average(games)).unionByName(
         top_teams_average(games, top)
     )
+
+
+def team_standings(current: DataFrame) -> DataFrame:
+    """Per season and team played for: games, wins, losses and undecided games.
+
+    Built from the current view, so a restated score counts once, and only
+    final games with a strictly higher score count as wins; ties and
+    unfinished games are neither won nor lost. One row per team-game is
+    derived from each game's home and visitor side, then aggregated.
+    """
+    games = current.select(
+        "game_season", "game_id", "game_home_team_id", "game_visitor_team_id",
+        "game_home_team_score", "game_visitor_team_score", "game_status",
+    ).distinct().withColumn("winner", game_winner(decided_only=True))
+    sides = games.select(
+        "game_season", "game_id", "winner",
+        F.inline(F.array(
+            F.struct(F.col("game_home_team_id").alias("team_id")),
+            F.struct(F.col("game_visitor_team_id").alias("team_id")),
+        )),
+    )
+    names = current.select("game_season", "team_id", "team_full_name").distinct()
+    per_team = sides.groupBy("game_season", "team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("winner") == F.col("team_id"), F.lit(1))).alias("wins"),
+        F.count(F.when(F.col("winner").isNotNull() & (F.col("winner") != F.col("team_id")), F.lit(1))).alias("losses"),
+    ).withColumn("undecided", F.col("games") - F.col("wins") - F.col("losses"))
+    return per_team.join(names, ["game_season", "team_id"], "left").select(
+        "game_season", "team_id", "team_full_name", "games", "wins", "losses", "undecided"
+    )

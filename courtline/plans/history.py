@@ -71,7 +71,7 @@ class HistoryTable:
         """Create the history from a backfill (rows already one per fingerprint)."""
         storage.write_partitioned(rows.select(*HISTORY_NAMES), self.path)
 
-    def merge_insert_new(self, source: DataFrame) -> tuple[int, DataFrame]:
+    def merge_insert_new(self, source: DataFrame, staged: bool = False) -> tuple[int, DataFrame]:
         """Append source versions whose fingerprint is new; returns (count, appended rows).
 
         Among source rows sharing a fingerprint, the one from the earliest batch
@@ -83,7 +83,7 @@ class HistoryTable:
         if "source_file" not in source.columns:
             source = source.withColumn("source_file", F.lit(None).cast("string"))
         unique = silver.first_delivery(source).select(*HISTORY_NAMES)
-        result, appended = storage.append_new(self.spark, self.path, unique)
+        result, appended = storage.append_new(self.spark, self.path, unique, staged=staged)
         return result.inserted, appended
 
     def load_batch(self, batch: DataFrame, source_file: str) -> BatchResult:
@@ -100,7 +100,7 @@ class HistoryTable:
         batch_at = max((r["batch_at"] for r in checks), default=None)
         inserted = 0
         if accepted and rows_in:
-            inserted, _ = self.merge_insert_new(batch)
+            inserted, _ = self.merge_insert_new(batch, staged=True)
         self._record(source_file, batch_at, rows_in, accepted, inserted)
         return BatchResult(source_file, rows_in, accepted, inserted)
 

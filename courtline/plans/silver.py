@@ -130,14 +130,21 @@ def validate_unique_ids(conformed: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("rows") == F.col("distinct_ids"))
 
 
-def fingerprint(columns: list[str] = HASHED_NAMES, sep: str = "|") -> F.Column:
-    """Lowercase hex SHA-256 of the columns' text joined by ``sep``, NULLs skipped."""
+def fingerprint(columns: list[str] = HASHED_NAMES, sep: str = "|", null_safe: bool = False) -> F.Column:
+    """Lowercase hex SHA-256 of the columns' text joined by ``sep``, NULLs skipped.
+
+    Skipping NULLs makes (a, NULL, b) and (a, b, NULL) collide; ``null_safe``
+    hashes a JSON object that keeps every field, NULLs included, instead.
+    """
+    if null_safe:
+        doc = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+        return F.sha2(doc, 256)
     return F.sha2(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]), 256)
 
 
-def row_hash(conformed: DataFrame) -> DataFrame:
+def row_hash(conformed: DataFrame, null_safe: bool = False) -> DataFrame:
     """Conformed rows plus ``hashed``, the version fingerprint (ingestion_date excluded)."""
-    return conformed.withColumn("hashed", fingerprint())
+    return conformed.withColumn("hashed", fingerprint(null_safe=null_safe))
 
 
 def hashed_batches(stat_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -159,12 +166,20 @@ def accepted_rows(hashed: DataFrame) -> DataFrame:
 def first_delivery(rows: DataFrame) -> DataFrame:
     """One row per fingerprint: the one from the earliest batch (landing time, then file).
 
-    ``row_number() == 1`` is planned as a partial top-1 before the shuffle and
-    a final one after it, so repeated deliveries of a version are cut down on
-    the map side.
+    A fingerprint covers ``source_key``, so all rows of one fingerprint share a
+    player-game. Rows are therefore hash-partitioned by ``source_key`` once,
+    and the top-1 window runs per (source_key, fingerprint) on that
+    partitioning; the newest-version window of the current view, which is per
+    ``source_key``, then needs no second shuffle. A player-game has at most
+    one row per landed file here, so no partition grows beyond that.
     """
-    earliest = Window.partitionBy("hashed").orderBy("batch_at", "source_file", "id")
-    return rows.withColumn("_rank", F.row_number().over(earliest)).filter("_rank = 1").drop("_rank")
+    earliest = Window.partitionBy("source_key", "hashed").orderBy("batch_at", "source_file", "id")
+    return (
+        rows.repartition("source_key")
+        .withColumn("_rank", F.row_number().over(earliest))
+        .filter("_rank = 1")
+        .drop("_rank")
+    )
 
 
 def refine_history(hashed: DataFrame) -> DataFrame:

@@ -28,19 +28,13 @@ INCREMENT_CUT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 # ---- silver -----------------------------------------------------------------
 
 def _hashed(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed, fingerprinted rows of every landed file, staged once as a table.
+    """Conformed, fingerprinted rows of every landed file.
 
-    Validation, first-delivery selection and quality reports all read these
-    rows; staging them means the as-of join and conversion run once per job.
+    Validation and first-delivery selection both read these rows; within one
+    plan adaptive execution reuses the shuffle that removes repeats, so the
+    as-of join and conversions run once.
     """
-    rows = silver.hashed_batches(tables.stat_lines(spark, root), tables.player_snapshots(spark, root))
-    return storage.stage(rows, "hashed-batches")
-
-
-def _history(spark: SparkSession, root: str) -> DataFrame:
-    """The refined history, staged once as a season-partitioned table."""
-    history_rows = silver.refine_history(_hashed(spark, root))
-    return storage.stage(history_rows, "history").select(*silver.HISTORY_NAMES)
+    return silver.hashed_batches(tables.stat_lines(spark, root), tables.player_snapshots(spark, root))
 
 
 def flatten_stat_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +73,20 @@ def validate_unique_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _shared_history(spark: SparkSession, root: str) -> DataFrame:
+    """The refined history staged once as a table, for jobs that read it in several branches.
+
+    Team summaries read the history twice (current rows for totals, every
+    version for wins); staging it means the silver plan runs once, and later
+    stages read Parquet instead of recomputing from the landed files.
+    """
+    staged = storage.stage(refine_box_scores(spark, root), "history")
+    return staged.select(*silver.HISTORY_NAMES)
+
+
 def refine_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """The history of distinct versions after loading every landed stats file in order."""
-    return _history(spark, root)
+    return silver.refine_history(_hashed(spark, root))
 
 
 def current_box_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -136,24 +141,35 @@ def team_wins(spark: SparkSession, root: str) -> DataFrame:
     return gold.team_wins(refine_box_scores(spark, root))
 
 
+def team_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team: games, wins, losses and undecided games from the current view."""
+    return gold.team_standings(current_box_scores(spark, root))
+
+
 def top_teams_by_wins(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the five teams with most wins."""
     return gold.top_teams_by_wins(team_wins(spark, root))
 
 
+def _games_and_top(spark: SparkSession, root: str):
+    history = _shared_history(spark, root)
+    games = gold.team_game_totals(silver.current_box_scores(history))
+    return games, gold.top_teams_by_wins(gold.team_wins(history))
+
+
 def top_team_games(spark: SparkSession, root: str) -> DataFrame:
     """Team-game totals of each season's five best teams."""
-    return gold.top_team_games(team_game_totals(spark, root), top_teams_by_wins(spark, root))
+    return gold.top_team_games(*_games_and_top(spark, root))
 
 
 def top_teams_average(spark: SparkSession, root: str) -> DataFrame:
     """Per season: the top-five benchmark row."""
-    return gold.top_teams_average(team_game_totals(spark, root), top_teams_by_wins(spark, root))
+    return gold.top_teams_average(*_games_and_top(spark, root))
 
 
 def team_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """The team-season table with league and top-five benchmark rows."""
-    history = refine_box_scores(spark, root)
+    history = _shared_history(spark, root)
     return gold.team_benchmarks(silver.current_box_scores(history), history)
 
 
@@ -226,8 +242,8 @@ def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def season_efficiency_report(spark: SparkSession, root: str, team: str = REPORT_TEAM) -> DataFrame:
     """The analysis as one long table: profile, correlations, medians, team and player drill-downs."""
-    player_seasons = storage.stage(player_season_stats(spark, root), "player-seasons")
-    history = refine_box_scores(spark, root)
+    history = _shared_history(spark, root)
+    player_seasons = storage.stage(gold.player_season_stats(silver.current_box_scores(history)), "player-seasons")
     benchmarks = gold.team_benchmarks(silver.current_box_scores(history), history)
     return reports.season_report(reports.active_players(player_seasons), benchmarks, team, REPORT_SEASON)
 

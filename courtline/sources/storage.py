@@ -81,18 +81,20 @@ def stage(df: DataFrame, label: str = "staged") -> DataFrame:
 @dataclass
 class AppendResult:
     inserted: int
-    seasons: list
 
 
 def append_new(
-    spark: SparkSession, path: str, source: DataFrame, key: str = "hashed", by: str = PARTITION
+    spark: SparkSession, path: str, source: DataFrame, key: str = "hashed", by: str = PARTITION,
+    staged: bool = False,
 ) -> tuple[AppendResult, DataFrame]:
     """Append the source rows whose ``key`` the table does not hold yet.
 
-    Returns the counts and the appended rows (read back from the stable copy
-    that was written). Source rows must already be unique on ``key``.
+    Returns the count and the appended rows (read back from the staged copy
+    that was written). Source rows must already be unique on ``key``; a source
+    that is already a staged table (``staged``) is not copied again.
     """
-    source = stage(source, "merge-source")
+    if not staged:
+        source = stage(source, "merge-source")
     if not table_exists(spark, path):
         new_rows = source
         write_partitioned(new_rows, path, by)
@@ -101,8 +103,7 @@ def append_new(
         stored_keys = spark.read.parquet(path).filter(in_partitions(by, seasons)).select(key)
         new_rows = stage(source.join(stored_keys, key, "left_anti"), "merge-new")
         new_rows.write.mode("append").partitionBy(by).parquet(path)
-    inserted = new_rows.count()
-    return AppendResult(inserted, partition_values(new_rows, by) if inserted else []), new_rows
+    return AppendResult(new_rows.count()), new_rows
 
 
 def upsert(spark: SparkSession, path: str, source: DataFrame, key: str = "source_key", by: str = PARTITION) -> int:

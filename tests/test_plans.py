@@ -8,8 +8,14 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_latest_version_limits_before_shuffle(spark, data_dir):
+def test_current_view_shares_the_history_partitioning(spark, data_dir):
     plan = plan_text(queries.current_box_scores(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning(source_key") == 1
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_top1_window_limits_before_shuffle(spark, data_dir):
+    plan = plan_text(queries.latest_player_dimension(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
