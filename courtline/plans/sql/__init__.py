@@ -1,6 +1,6 @@
-"""Reference SQL for the jobs, one statement per file, in DuckDB's dialect.
+"""Specification SQL for the jobs, one statement per file, in DuckDB's dialect.
 
-Each file states what one job returns, directly from the contract of the job,
+Each file states what one job returns, written directly from its definition,
 over views named like the landed tables (``stat_lines``, ``player_snapshots``,
 ``api_pages``, ``landing_files``). A statement may read another statement by
 its name; ``statement`` inlines those as common table expressions so the

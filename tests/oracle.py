@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its reference SQL run in DuckDB."""
+"""Compare a Spark job's rows with its specification SQL run in DuckDB."""
 
 from __future__ import annotations
 
