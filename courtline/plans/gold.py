@@ -219,12 +219,14 @@ def team_wins(history: DataFrame) -> DataFrame:
     """Wins per season, winning team id and every name that team id ever had.
 
     Results come from all reported versions, so a restated score counts again,
-    and names are matched by team id across seasons. The name table holds one
-    row per team id and name, a size set by the league, not by the data.
+    and names are matched by team id across seasons. The name table has one
+    row per team id and name; its size is not bounded by construction (dirty
+    names add rows), so adaptive execution picks the join from its measured
+    size.
     """
     results = game_results(history)
     names = history.select("team_id", "team_full_name").distinct()
-    joined = results.join(F.broadcast(names), results["team_id_winner"] == names["team_id"])
+    joined = results.join(names, results["team_id_winner"] == names["team_id"])
     return joined.groupBy("game_season", "team_id_winner", "team_full_name").agg(
         F.count(F.lit(1)).alias("wins")
     )
@@ -243,7 +245,10 @@ def top_teams_by_wins(wins: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_team_games(team_games: DataFrame, top: DataFrame) -> DataFrame:
-    """Team-game totals of each season's top teams, won or lost; each row once."""
+    """Team-game totals of each season's top teams, won or lost; each row once.
+
+    The key table holds at most five rows per season, so broadcasting it is safe.
+    """
     keys = top.select("game_season", "team_full_name").distinct()
     match = (team_games["game_season"] == keys["game_season"]) & (
         team_games["team_full_name"] == keys["team_full_name"]
