@@ -71,7 +71,9 @@ class HistoryTable:
         """Create the history from a backfill (rows already one per fingerprint)."""
         storage.write_partitioned(rows.select(*HISTORY_NAMES), self.path)
 
-    def merge_insert_new(self, source: DataFrame, staged: bool = False) -> tuple[int, DataFrame]:
+    def merge_insert_new(
+        self, source: DataFrame, staged: bool = False, seasons: list | None = None
+    ) -> tuple[int, DataFrame]:
         """Append source versions whose fingerprint is new; returns (count, appended rows).
 
         Among source rows sharing a fingerprint, the one from the earliest batch
@@ -83,7 +85,7 @@ class HistoryTable:
         if "source_file" not in source.columns:
             source = source.withColumn("source_file", F.lit(None).cast("string"))
         unique = silver.first_delivery(source).select(*HISTORY_NAMES)
-        result, appended = storage.append_new(self.spark, self.path, unique, staged=staged)
+        result, appended = storage.append_new(self.spark, self.path, unique, staged=staged, seasons=seasons)
         return result.inserted, appended
 
     def load_batch(self, batch: DataFrame, source_file: str) -> BatchResult:
@@ -94,13 +96,26 @@ class HistoryTable:
         """
         if self.consumed([source_file]):
             return BatchResult(source_file, 0, False, 0, skipped=True)
-        checks = silver.validate_unique_ids(batch).collect()
+        checks = (
+            silver.validate_unique_ids(batch)
+            .join(
+                batch.groupBy("source_file").agg(
+                    F.collect_set("game_season").alias("seasons"),
+                    F.max(F.col("game_season").isNull()).alias("null_season"),
+                ),
+                "source_file",
+            )
+            .collect()
+        )
         rows_in = int(sum(r["rows"] for r in checks))
         accepted = all(r["passed"] for r in checks)
         batch_at = max((r["batch_at"] for r in checks), default=None)
+        seasons: list = sorted({s for r in checks for s in r["seasons"]})
+        if any(r["null_season"] for r in checks):
+            seasons.append(None)
         inserted = 0
         if accepted and rows_in:
-            inserted, _ = self.merge_insert_new(batch, staged=True)
+            inserted, _ = self.merge_insert_new(batch, staged=True, seasons=seasons)
         self._record(source_file, batch_at, rows_in, accepted, inserted)
         return BatchResult(source_file, rows_in, accepted, inserted)
 

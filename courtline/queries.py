@@ -417,12 +417,18 @@ def replay_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _upsert_after_cut(spark: SparkSession, root: str, cut: datetime, build, read) -> DataFrame:
+    """Store rows built from the history before ``cut``, then upsert rows from the full history.
+
+    Both histories are staged once (the team summary reads a history in
+    several branches), and the new rows are staged before the two upserts that
+    show a repeated upsert changes nothing.
+    """
     before, _after = _split_at(spark, root, cut)
     path = new_work_path(spark, "season-table")
-    old_history = silver.refine_history(before)
+    old_history = storage.stage(silver.refine_history(before), "history-before").select(*silver.HISTORY_NAMES)
     rejected: dict = {}
     summaries.upsert_or_report(spark, path, build(old_history), rejected, "old")
-    new_rows = build(refine_box_scores(spark, root))
+    new_rows = storage.stage(build(_shared_history(spark, root)), "season-rows")
     summaries.upsert_or_report(spark, path, new_rows, rejected, "new")
     summaries.upsert_or_report(spark, path, new_rows, rejected, "again")
     stored = read(spark, path)

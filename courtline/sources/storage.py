@@ -85,13 +85,14 @@ class AppendResult:
 
 def append_new(
     spark: SparkSession, path: str, source: DataFrame, key: str = "hashed", by: str = PARTITION,
-    staged: bool = False,
+    staged: bool = False, seasons: list | None = None,
 ) -> tuple[AppendResult, DataFrame]:
     """Append the source rows whose ``key`` the table does not hold yet.
 
     Returns the count and the appended rows (read back from the staged copy
     that was written). Source rows must already be unique on ``key``; a source
-    that is already a staged table (``staged``) is not copied again.
+    that is already a staged table (``staged``) is not copied again, and a
+    caller that knows the source's partition values passes them as ``seasons``.
     """
     if not staged:
         source = stage(source, "merge-source")
@@ -99,7 +100,8 @@ def append_new(
         new_rows = source
         write_partitioned(new_rows, path, by)
     else:
-        seasons = partition_values(source, by)
+        if seasons is None:
+            seasons = partition_values(source, by)
         stored_keys = spark.read.parquet(path).filter(in_partitions(by, seasons)).select(key)
         new_rows = stage(source.join(stored_keys, key, "left_anti"), "merge-new")
         new_rows.write.mode("append").partitionBy(by).parquet(path)
