@@ -49,7 +49,7 @@ def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write the token files and return where each document lies in them."""
     path = new_work_path(spark, "corpus")
     token_files.write_token_files(docs, path, default_tokenizer())
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path, with_ids=False).drop("ids")
 
 
 STAGES = [

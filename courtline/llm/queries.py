@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import decontaminate, language_id, repeated_passages, similar_documents, source_mix, token_files
+from courtline.llm import decontaminate, language_id, license_notices, neighbours, repeated_passages, similar_documents, source_mix, token_files
 from courtline.session import new_work_path
 from courtline.sources.tables import read_table
 
@@ -59,4 +59,15 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and list what these hold."""
     path = new_work_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), path, default_tokenizer())
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path, with_ids=False).drop("ids")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_notices.license_notices(read_table(spark, root, "documents"), license_notices.notice_templates(spark))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

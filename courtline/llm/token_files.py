@@ -8,6 +8,7 @@ order, one frequency table for their ids, and independent blocks of ids packed b
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,10 @@ from courtline.llm.interleaved_ans import BLOCK, decode_block, decoding_table, e
 
 #: Ids per segment, and words that a worker remembers with their ids.
 SEGMENT = 4 * BLOCK
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
+
+#: Letters below this one have one form in any normalization.
+LATIN_END = "\u0250"
 
 _BLOCK_TYPE = pa.struct([("n", pa.int64()), ("states", pa.binary()), ("bounds", pa.list_(pa.int64())), ("words", pa.binary()), ("crc32", pa.int64())])
 FILE_SCHEMA = (
@@ -40,7 +44,14 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.wordwise = ids("Ab \n ab.c\td") == ids("Ab") + ids("ab.c") + ids("d") and not ids(" ")
+        #: Whether case makes no difference and a full stop or comma behind a word is a token of its own.
+        self.ends = {end: self._ids([end])[0] for end in ".,"}
         self.known: dict[str, bytes] = {"": b""}
+        #: How the model spells letters beyond ASCII.
+        self.letters = {}
+        if self.wordwise:
+            self.letters = {ord(c): "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in map(chr, range(170, ord(LATIN_END))) if c.isalpha()}
+        self.stems = self.wordwise and all(self._ids(["Abñé" + end])[0] == self._stem_ids("abñé") + ids for end, ids in self.ends.items())
 
     @classmethod
     def of(cls, tokenizer_json: str) -> TextEncoder:
@@ -51,20 +62,44 @@ class TextEncoder:
         return cls._made[key]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _stem_ids(self, stem: str) -> bytes:
+        """Ids of a lower-case word of Latin letters, straight from the tokenizer's model: nothing is left to normalize or split."""
+        found = self.known.get(stem)
+        if found is None:
+            word = stem if stem.isascii() else stem.translate(self.letters)
+            found = self.known[stem] = array("I", [x.id for x in self.tokenizer.model.tokenize(word)]).tobytes()
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words, by way of their stems where these decide them."""
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.known = {"": b""}
+        others = []
+        for word in words:
+            end = self.ends.get(word[-1])
+            stem = word[:-1] if end else word
+            lower = stem.lower()
+            if self.stems and lower.isalpha() and max(lower) < LATIN_END:
+                self.known[word] = self._stem_ids(lower) + (end or b"")
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._ids(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+        """The ids of each text as 32-bit numbers."""
         if not self.wordwise:
             return self._ids(texts)
         words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {"": b""}
-            new = [w for w in set().union(*words) if w]
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        found = [list(map(self.known.get, w)) for w in words]
+        missing = [k for k, ids in enumerate(found) if None in ids]
+        if missing:
+            self._learn({w for k in missing for w, ids in zip(words[k], found[k]) if ids is None})
+            for k in missing:
+                found[k] = [x if x is not None else self.known[w] for w, x in zip(words[k], found[k])]
+        return [b"".join(ids) for ids in found]
 
 
 def _segments(tokenizer, end_id: int):
@@ -113,7 +148,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(_segments(tokenizer, end_id), FILE_SCHEMA).write.parquet(path)
 
 
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded(with_ids: bool):
+    return lambda batches: _documents(batches, with_ids)
+
+
+def _documents(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             one = {name: batch[name][row].as_py() for name in batch.schema.names}
@@ -122,16 +161,18 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = np.concatenate([decode_block(b, symbols, shares, slots) for b in one["blocks"]])
             bounds = np.cumsum([0, *one["lengths"]])
             n = len(one["doc_ids"])
+            raw = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([
                 pa.array([one["part"]] * n, pa.int32()), pa.array([one["segment"]] * n, pa.int32()), pa.array(one["doc_ids"], pa.int64()),
-                pa.array(bounds[:-1]), pa.array(np.diff(bounds)), pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-            ], names=["part", "segment", "doc_id", "within", "n_tokens", "ids"])
+                pa.array(bounds[:-1]), pa.array(np.diff(bounds)), pa.array(list(map(zlib.crc32, raw)), pa.int64()), pa.array(raw if with_ids else [None] * n, pa.binary()),
+            ], names=["part", "segment", "doc_id", "within", "n_tokens", "ids_crc32", "ids"])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a file set: ``doc_id``, ``start``, ``n_tokens``, ``ids`` (little-endian 32-bit numbers).
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Documents of a file set: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``ids``.
 
-    ``start`` is the number of ids of all documents before it. Every block is
+    ``start`` is the number of ids of all documents before it. ``ids`` holds
+    little-endian 32-bit numbers; without ``with_ids`` it is NULL. Every block is
     checked against its checksum; a damaged one fails the job.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
@@ -141,5 +182,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", before(Window.orderBy("part")).alias("parts_before"))
     starts = segments.withColumn("segments_before", before(Window.partitionBy("part").orderBy("segment"))).join(parts, "part")
     starts = starts.select("part", "segment", (F.col("parts_before") + F.col("segments_before")).alias("before"))
-    decoded = files.mapInArrow(_decoded, "part int, segment int, doc_id long, within long, n_tokens long, ids binary")
-    return decoded.join(starts, ["part", "segment"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
+    decoded = files.mapInArrow(_decoded(with_ids), "part int, segment int, doc_id long, within long, n_tokens long, ids_crc32 long, ids binary")
+    return decoded.join(starts, ["part", "segment"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32", "ids")
