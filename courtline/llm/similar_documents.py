@@ -144,6 +144,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["a_n"], batch["b_n"], pa.array(shared, pa.int64())], names=["a", "b", "a_n", "b_n", "shared"])
 
 
+def _alike(a_n: Column, a_sig: Column, b_n: Column, b_sig: Column, t: Fraction) -> Column:
+    """Suffix filter: whether the parities of two sets differ in no more slots than their similarity allows."""
+    differ = sum((F.bit_count(a_sig[k].bitwiseXOR(b_sig[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
+    return (t.numerator + t.denominator) * (a_n + b_n - differ) >= 2 * t.numerator * (a_n + b_n)
+
+
 def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, t: Fraction) -> DataFrame:
     """The pairs (a, b) of documents that reach the similarity.
 
@@ -152,15 +158,15 @@ def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int,
     verified on the whole sets, rebuilt from the texts that still need it.
     """
     side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("signature").alias(f"{c}_sig"))
-    differ = sum((F.bit_count(F.col("a_sig")[k].bitwiseXOR(F.col("b_sig")[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
-    # With o common shingles of n1 + n2, the similarity is reached when o * (1 + t) >= t * (n1 + n2).
-    whole, part = t.numerator + t.denominator, t.numerator
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        whole * (F.col("a_n") + F.col("b_n") - differ) >= 2 * part * (F.col("a_n") + F.col("b_n")))
+        _alike(F.col("a_n"), F.col("a_sig"), F.col("b_n"), F.col("b_sig"), t))
     near = stage(near.select("a", "b", "a_n", "b_n"), "candidates")
     needed = near.select(F.col("a").alias("doc_id")).unionByName(near.select(F.col("b").alias("doc_id"))).distinct()
+    needed = stage(needed, "needed")  # mostly few ids: they go to the texts, not the texts to them
     sets = stage(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "doc long, shingles binary"), "sets")
     both = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    # With o common shingles of n1 + n2, the similarity is reached when o * (1 + t) >= t * (n1 + n2).
+    whole, part = t.numerator + t.denominator, t.numerator
     counted = both.mapInArrow(_shared, "a long, b long, a_n long, b_n long, shared long")
     return stage(counted.where(whole * F.col("shared") >= part * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "linked")
 
@@ -197,8 +203,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: Fracti
     own = profiles.where("part is null").drop("part", "counts")
     same = own.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("first"))
     first = stage(own.drop("signature").join(same, ["n", "one", "two"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
-    heads = first.where("first = doc_id and n > 0").select("doc_id")
-    head_texts = texts.join(heads, "doc_id", "left_semi")
+    others = stage(first.where("first != doc_id or n = 0").select("doc_id"), "copies")
+    head_texts = texts.join(others, "doc_id", "left_anti")
 
     entries = head_texts.mapInArrow(_prefixes(shingle_words, threshold, rarity), "gram long, doc long, n int, place int")
     entries = stage(entries, "prefixes")
@@ -209,8 +215,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: Fracti
     groups = None
     for turn in range(CENTRES):
         labelled = shared.withColumn("component_id", F.col("doc")) if groups is None else _labelled(shared, groups)
-        # A different document stands in the centre each time: first the smallest set, then any.
-        centre = F.struct((F.col("n") if turn == 0 else F.xxhash64("doc", F.lit(turn))).alias("order"), "doc", "n", "place", "component_id")
+        # The smallest set stands in the centre first; then each shingle has a centre of its own.
+        centre = F.struct((F.col("n") if turn == 0 else F.xxhash64("doc", "gram", F.lit(turn))).alias("order"), "doc", "n", "place", "component_id")
         centres = labelled.groupBy("gram").agg(F.min(centre).alias("c"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
         stars = labelled.join(centres.where("low < high").select("gram", "c"), "gram").where("component_id != c.component_id").where(
             _possible(F.col("n"), F.col("place"), F.col("c.n").cast("long"), F.col("c.place"), threshold))
@@ -219,10 +225,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: Fracti
 
     labelled = shared.withColumn("component_id", F.col("doc")) if groups is None else _labelled(shared, groups)
     several = labelled.groupBy("gram").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    open_entries = stage(labelled.join(several.select("gram"), "gram", "left_semi"), "open-prefixes")
+    signatures = own.select(F.col("doc_id").alias("doc"), "signature")
+    open_entries = stage(labelled.join(several.select("gram"), "gram", "left_semi").join(signatures, "doc"), "open-prefixes")
     x, y = open_entries.alias("x"), open_entries.alias("y")
     rest = x.join(y, "gram").where("x.component_id < y.component_id").where(
-        _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold))
+        _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold)).where(
+        _alike(F.col("x.n"), F.col("x.signature"), F.col("y.n"), F.col("y.signature"), threshold))
     links = verified(rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
     several_texts = first.groupBy("doc_id").count().where("count > 1").select("doc_id")
     links = links.unionByName(first.join(several_texts, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
