@@ -31,9 +31,10 @@ from courtline.llm.textarrays import binary_column, mixed, text_slices
 from courtline.sources.storage import stage
 
 ANCHOR = 16
-#: Bytes of text per bucket of anchors, and windows that a task sorts at once.
-BUCKET_BYTES = 16 << 20
-SORT_WINDOWS = 1 << 20
+#: Bytes of text per bucket of anchors; windows and bytes of text that a task sorts at once.
+BUCKET_BYTES = 4 << 20
+SORT_WINDOWS = 1 << 18
+SORT_BYTES = 16 << 20
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,9 +133,9 @@ def _window_rows(window: int, buckets: int):
         anchors = np.concatenate([p[2] + b for p, b in zip(pieces, base)])
         hashes, docs, place = (np.concatenate([p[k] for p in pieces]) for k in (3, 4, 5))
         early = _earliest(data, starts, docs, window)
-        # Runs of windows with one anchor and one answer become a row each.
+        # Runs of windows with one answer, and one anchor if it is still open, become a row each.
         cut = np.ones(len(starts), bool)
-        cut[1:] = (np.diff(starts) != 1) | (np.diff(anchors) != 0) | (np.diff(docs) != 0) | (early[1:] != early[:-1])
+        cut[1:] = (np.diff(starts) != 1) | (np.diff(anchors) != 0) & early[1:] | (np.diff(docs) != 0) | (early[1:] != early[:-1])
         head = np.flatnonzero(cut)
         size = np.diff(np.append(head, len(starts)))
         raw = data.tobytes()
@@ -145,7 +146,7 @@ def _window_rows(window: int, buckets: int):
         ], names=["bucket", "doc_id", "first", "windows", "context"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = [], 0
+        pieces, held, size = [], 0, 0
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for row, _, data, offsets in text_slices(batch["text"]):
@@ -160,9 +161,10 @@ def _window_rows(window: int, buckets: int):
                 if len(starts):
                     pieces.append((data, starts, anchors, hashes[anchors], ids[row + doc], starts - offsets[doc]))
                     held += len(starts)
-                if held >= SORT_WINDOWS:
+                    size += len(data)
+                if held >= SORT_WINDOWS or size >= SORT_BYTES:
                     yield settle(pieces)
-                    pieces, held = [], 0
+                    pieces, held, size = [], 0, 0
         if pieces:
             yield settle(pieces)
 
