@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.links import component_ids
-from courtline.llm.textarrays import binary_column, mixed, shingle_sets
+from courtline.llm.textarrays import binary_column, mixed, shingle_sets, slices
 from courtline.sources.storage import stage
 
 #: Slots of the table that counts in how many documents a shingle occurs (by hash).
@@ -103,7 +103,7 @@ def _prefixes(size: int, threshold: Fraction, rarity):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = rarity.value
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch["doc_id"].to_numpy()
             grams, docs, sizes, places = [], [], [], []
             for row, shingles in shingle_sets(batch["text"], size):
@@ -127,7 +127,7 @@ def _prefixes(size: int, threshold: Fraction, rarity):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for _, s in shingle_sets(batch["text"], size)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_column(sets)], names=["doc", "shingles"])
 
