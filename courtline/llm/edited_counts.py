@@ -93,7 +93,7 @@ class TokenTree:
 
 def _counted(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of(tokenizer.value)
+        encoder = TextEncoder(tokenizer.value)
         count = lambda texts: [len(ids) // 4 for ids in encoder.encode(texts)]
         for batch in batches:
             for first in range(0, len(batch), 256):

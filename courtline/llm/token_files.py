@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from courtline.llm.interleaved_ans import BLOCK, decode_block, decoding_table, encode_block, frequency_table
 
-#: Ids per segment, and words that a worker remembers with their ids.
+#: Ids per segment, and words that a task remembers with their ids.
 SEGMENT = 4 * BLOCK
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 #: Letters below this one have one form in any normalization.
 LATIN_END = "\u0250"
@@ -36,8 +36,6 @@ FILE_SCHEMA = (
 class TextEncoder:
     """Encode whole texts; each distinct word only once, where the tokenizer treats words by themselves."""
 
-    _made: dict[int, TextEncoder] = {}
-
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
@@ -53,14 +51,6 @@ class TextEncoder:
             self.letters = {ord(c): "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in map(chr, range(170, ord(LATIN_END))) if c.isalpha()}
         self.stems = self.wordwise and all(self._ids(["Abñé" + end])[0] == self._stem_ids("abñé") + ids for end, ids in self.ends.items())
 
-    @classmethod
-    def of(cls, tokenizer_json: str) -> TextEncoder:
-        """One encoder per worker process, kept between tasks."""
-        key = zlib.crc32(tokenizer_json.encode())
-        if key not in cls._made:
-            cls._made = {key: cls(tokenizer_json)}
-        return cls._made[key]
-
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
@@ -114,7 +104,7 @@ def _segments(tokenizer, end_id: int):
         ], names=["part", "segment", "tokens", "doc_ids", "lengths", "symbols", "shares", "blocks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder.of(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = TextEncoder(tokenizer.value), TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32).tobytes()
         number, docs, pieces, held = 0, [], [], 0
         for batch in batches:
