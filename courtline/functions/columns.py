@@ -43,8 +43,8 @@ def minutes_played(c: str | Column, clock: bool = False) -> Column:
     part of 'MM:SS' text is read instead (seconds truncated).
     """
     text = trim_blanks(c)
-    as_decimal = text.try_cast("decimal(38,9)")
-    number = F.when(text.rlike(NUMBER_TEXT), as_decimal.try_cast("int"))
+    whole = F.substring_index(text, ".", 1)  # cut, not rounded; nothing before the point counts as 0
+    number = F.when(text.rlike(NUMBER_TEXT), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
     if not clock:
         return number
     minutes = F.regexp_extract(text, CLOCK_TEXT, 1).try_cast("int")

@@ -172,7 +172,7 @@ def route_landing_files(listing: DataFrame, folder: str = "landing/") -> DataFra
     )
 
 
-def union_inferred_records(pages: DataFrame, staging: str, sampling_ratio: float = 1.0) -> DataFrame:
+def union_inferred_records(pages: DataFrame, staging: str) -> DataFrame:
     """Landed stats records with every field found in any record, matched by name.
 
     Declared fields are read exactly as ``parse_stat_records`` reads them; any
@@ -190,7 +190,7 @@ def union_inferred_records(pages: DataFrame, staging: str, sampling_ratio: float
     spark = pages.sparkSession
     records = landed_records(pages.filter(F.col("endpoint") == F.lit("stats")))
     records.select("record").write.mode("overwrite").text(staging)
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(staging).schema
+    inferred = spark.read.json(staging).schema
     declared = {f.name for f in STAT_RECORD_SCHEMA.fields} | {"run_id", "page"}
     seen = {n.lower(): n for n in declared}
     extras = []

@@ -345,7 +345,7 @@ def route_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return bronze.route_landing_files(tables.landing_files(spark, root))
 
 
-def fetch_api_pages(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+def fetch_api_pages(spark: SparkSession, root: str) -> DataFrame:
     """Re-run the recorded paging runs: plan pages from each probe and replay the responses.
 
     Live runs use ``api_fetch.fetch_pages`` with an ``HttpFetcher``; here the
@@ -357,7 +357,7 @@ def fetch_api_pages(spark: SparkSession, root: str, max_attempts: int = 3) -> Da
     pages = tables.api_pages(spark, root)
     probes = pages.filter(F.col("page").isNull())
     requests = api_fetch.plan_requests(probes, first_page=1)
-    return api_fetch.replay_pages(requests, pages, max_attempts)
+    return api_fetch.replay_pages(requests, pages)
 
 
 # ---- stored tables and incremental loads -------------------------------------

@@ -1,34 +1,18 @@
-"""Session settings the jobs read: the shared work folder and time handling."""
+"""The shared folder in which jobs keep their tables and staged results."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder in ``spark.checkpoint.dir`` or, where that is unset, in ``spark.sql.warehouse.dir``.
 
-    Jobs that stage tables or cut lineage write there. The setting is read from
-    the session and never invented: a cluster must name a folder every executor
-    can reach.
+    Every executor must be able to reach it. The session's settings are only read.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
-        # A single-machine session has no shared storage to name; a private folder serves.
-        configured = tempfile.mkdtemp(prefix="courtline-work-")
-        spark.sparkContext.setCheckpointDir(configured)
-        configured = spark.sparkContext.getCheckpointDir()
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
 

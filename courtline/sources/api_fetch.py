@@ -110,11 +110,11 @@ def fetch_pages(
     return requests.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def replay_pages(requests: DataFrame, recorded: DataFrame, max_attempts: int = 3) -> DataFrame:
+def replay_pages(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     """Answer requests from recorded responses: the first recorded success per page, if any.
 
     A page whose recordings all failed returns its last recorded failure and
-    counts every recorded try as an attempt, up to ``max_attempts``; a page
+    counts every recorded try as an attempt; a page
     never recorded returns status 404.
     """
     keyed = recorded.filter(F.col("page").isNotNull()).withColumn(
@@ -130,5 +130,5 @@ def replay_pages(requests: DataFrame, recorded: DataFrame, max_attempts: int = 3
         F.col("r.requested_at").alias("requested_at"),
         F.coalesce(F.col("r.status_code"), F.lit(404)).alias("status_code"),
         F.col("r.body").alias("body"),
-        F.least(F.coalesce(F.col("_tries"), F.lit(1)), F.lit(max_attempts)).cast("int").alias("attempts"),
+        F.coalesce(F.col("_tries"), F.lit(1)).cast("int").alias("attempts"),
     )

@@ -30,7 +30,7 @@ PARTITION = "game_season"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds data files; a table written without rows has none and counts as absent."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -98,7 +98,7 @@ def append_new(
         source = stage(source, "merge-source")
     if not table_exists(spark, path):
         new_rows = source
-        write_partitioned(new_rows, path, by)
+        write_partitioned(new_rows, path, by, "append")
     else:
         if seasons is None:
             seasons = partition_values(source, by)
@@ -118,7 +118,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, key: str = "source
     source = stage(source, "upsert-source")
     assert_unique(source, key)
     if not table_exists(spark, path):
-        write_partitioned(source, path, by)
+        write_partitioned(source, path, by, "append")
         return source.count()
     seasons = partition_values(source, by)
     stored = spark.read.parquet(path).filter(in_partitions(by, seasons))
