@@ -1,10 +1,10 @@
 """The stored history table and the jobs that maintain it.
 
-``HistoryTable.load_batch`` is the incremental silver load: validate one landed
-file, then append the versions whose fingerprint is new. A ledger table next
-to the history records every consumed file, so a file is never loaded twice,
-even when a stream replays a micro-batch or a file lands again under a name
-already consumed.
+``HistoryTable.load_files`` is the incremental silver load: validate all landed
+files that are new, then append the versions whose fingerprint is new. A ledger
+table next to the history records every consumed file, rejected ones included,
+so a file is never loaded twice, even when a stream replays a micro-batch or a
+file lands again under a name already consumed.
 
 ``replay_accounting`` reports what loading the files one by one adds, computed
 set-based from the same rules, without running the loads.
@@ -12,7 +12,7 @@ set-based from the same rules, without running the loads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,15 +33,6 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-@dataclass
-class BatchResult:
-    source_file: str
-    rows_in: int
-    accepted: bool
-    inserted: int
-    skipped: bool = False
-
-
 class HistoryTable:
     """An append-only, season-partitioned history of stat-line versions."""
 
@@ -60,13 +51,6 @@ class HistoryTable:
         """One row per consumed landed file."""
         return storage.read_table(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
-    def consumed(self, files: list[str]) -> set[str]:
-        """Which of ``files`` the ledger already holds (a short list of file names)."""
-        if not files or not storage.table_exists(self.spark, self.ledger_path):
-            return set()
-        rows = self.ledger().filter(F.col("source_file").isin(files)).select("source_file").collect()
-        return {r[0] for r in rows}
-
     def write_initial(self, rows: DataFrame) -> None:
         """Create the history from a backfill (rows already one per fingerprint)."""
         storage.write_partitioned(rows.select(*HISTORY_NAMES), self.path)
@@ -88,40 +72,42 @@ class HistoryTable:
         result, appended = storage.append_new(self.spark, self.path, unique, staged=staged, seasons=seasons)
         return result.inserted, appended
 
-    def load_batch(self, batch: DataFrame, source_file: str) -> BatchResult:
-        """Validate one landed file's fingerprinted rows and append its new versions.
+    def load_files(
+        self, lines: DataFrame, snapshots: DataFrame, on_loaded: Callable[[HistoryTable, list], None] | None = None
+    ) -> DataFrame:
+        """Load every landed file in ``lines`` that the ledger does not hold, all as one set.
 
-        A file whose ids repeat is rejected whole: nothing of it is written. A
-        file already in the ledger is skipped.
+        The history ends up as if the files had been loaded one by one, oldest
+        first. A file whose ids repeat is rejected whole: nothing of it is written.
+        Returns the ledger rows of this load.
+
+        The ledger is written last. A load that stops before it is repeated as a
+        whole: versions stored already are not added again (nor counted as
+        ``inserted``), and ``on_loaded``, which gets the table and the seasons
+        of the load, runs again.
         """
-        if self.consumed([source_file]):
-            return BatchResult(source_file, 0, False, 0, skipped=True)
-        checks = (
-            silver.validate_unique_ids(batch)
-            .join(
-                batch.groupBy("source_file").agg(
-                    F.collect_set("game_season").alias("seasons"),
-                    F.max(F.col("game_season").isNull()).alias("null_season"),
-                ),
-                "source_file",
-            )
-            .collect()
+        fresh = lines.where("source_file is not null").join(self.ledger().select("source_file"), "source_file", "left_anti")
+        hashed = storage.stage(silver.hashed_batches(fresh, snapshots), "landed-files")
+        seasons = storage.partition_values(hashed)
+        stored = self.read().filter(storage.in_partitions(storage.PARTITION, seasons)).select("hashed")
+        unique = silver.first_delivery(silver.accepted_rows(hashed))
+        added = storage.stage(unique.join(stored, "hashed", "left_anti"), "new-versions")
+        added.select(*HISTORY_NAMES).write.mode("append").partitionBy(storage.PARTITION).parquet(self.path)
+        if on_loaded is not None and seasons:
+            on_loaded(self, seasons)
+        files = fresh.groupBy("source_file").agg(F.max("landed_at").alias("batch_at"))
+        checks = silver.validate_unique_ids(hashed).select("source_file", "rows", "passed")
+        counts = added.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
+        loaded = files.join(checks, "source_file", "left").join(counts, "source_file", "left").select(
+            "source_file",
+            "batch_at",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_in"),
+            F.coalesce("passed", F.lit(True)).alias("accepted"),
+            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         )
-        rows_in = int(sum(r["rows"] for r in checks))
-        accepted = all(r["passed"] for r in checks)
-        batch_at = max((r["batch_at"] for r in checks), default=None)
-        seasons: list = sorted({s for r in checks for s in r["seasons"]})
-        if any(r["null_season"] for r in checks):
-            seasons.append(None)
-        inserted = 0
-        if accepted and rows_in:
-            inserted, _ = self.merge_insert_new(batch, staged=True, seasons=seasons)
-        self._record(source_file, batch_at, rows_in, accepted, inserted)
-        return BatchResult(source_file, rows_in, accepted, inserted)
-
-    def _record(self, source_file, batch_at, rows_in, accepted, inserted) -> None:
-        row = [(source_file, batch_at, rows_in, accepted, inserted)]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        loaded = storage.stage(loaded, "loaded-files")
+        loaded.write.mode("append").parquet(self.ledger_path)
+        return loaded
 
 
 def silver_history_schema() -> T.StructType:

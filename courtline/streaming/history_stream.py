@@ -1,17 +1,17 @@
 """Streaming silver job: consume landed stats files as they arrive, exactly once.
 
-A file stream over the landing folder feeds ``foreachBatch``. Each landed file
-is one load: its rows are conformed against the player snapshots as of their
-landing time, validated, and merged into the history by fingerprint. Progress
-lives in two places that together make the job exactly-once:
+A file stream over the landing folder feeds ``foreachBatch``. All files of a
+micro-batch are loaded as one set: their rows are conformed against the player
+snapshots as of each file's landing time, validated file by file, and merged
+into the history by fingerprint. Progress lives in two places that together
+make the job exactly-once:
 
 * the stream checkpoint records which files each micro-batch consumed, so a
   restart resumes after the last committed batch;
 * the history's ledger records every loaded file name, so a micro-batch that
   is replayed after a failure, or a file name that lands again, loads nothing.
 
-Inside one micro-batch files are loaded oldest first (landing time, then
-name). Consumed input files can be archived with Spark's ``cleanSource``.
+Consumed input files can be archived with Spark's ``cleanSource``.
 """
 
 from __future__ import annotations
@@ -20,44 +20,25 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtline.functions.schemas import STAT_LINE_SCHEMA
 from courtline.plans import gold, silver
-from courtline.plans.history import BatchResult, HistoryTable
+from courtline.plans.history import HistoryTable
 from courtline.sources import storage
 
 log = logging.getLogger(__name__)
 
-BatchHook = Callable[[HistoryTable, BatchResult, DataFrame], None]
+#: Gets the table and the seasons of a load.
+LoadHook = Callable[[HistoryTable, list], None]
+REJECTED_SHOWN = 20
 
 
-def load_micro_batch(
-    table: HistoryTable, snapshots: DataFrame, batch: DataFrame, on_loaded: BatchHook | None = None
-) -> list[BatchResult]:
-    """Load the files of one micro-batch into ``table``, oldest first."""
-    batch = batch.persist()
-    try:
-        files = (
-            batch.groupBy("source_file")
-            .agg(F.max("landed_at").alias("landed_at"))
-            .orderBy("landed_at", "source_file")
-            .collect()
-        )
-        results = []
-        for f in files:
-            rows = batch.filter(F.col("source_file") == F.lit(f["source_file"]))
-            hashed = storage.stage(silver.hashed_batches(rows, snapshots), "stream-batch")
-            result = table.load_batch(hashed, f["source_file"])
-            if not result.accepted and not result.skipped:
-                log.warning("rejected landed file %s: repeated stat-line ids", f["source_file"])
-            if on_loaded is not None and not result.skipped:
-                on_loaded(table, result, hashed)
-            results.append(result)
-        return results
-    finally:
-        batch.unpersist()
+def load_micro_batch(table: HistoryTable, snapshots: DataFrame, batch: DataFrame, on_loaded: LoadHook | None = None) -> None:
+    """Load the files of one micro-batch; the ledger lists rejected files, the log names the first of them."""
+    loaded = table.load_files(batch, snapshots, on_loaded)
+    for row in loaded.where("not accepted").orderBy("source_file").take(REJECTED_SHOWN):
+        log.warning("rejected landed file %s: repeated stat-line ids", row.source_file)
 
 
 def start_history_stream(
@@ -68,23 +49,22 @@ def start_history_stream(
     checkpoint: str,
     *,
     file_format: str = "parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     archive_dir: str | None = None,
-    on_loaded: BatchHook | None = None,
+    on_loaded: LoadHook | None = None,
 ) -> StreamingQuery:
     """Start the stream from the files matching ``landing`` into the history at ``history_path``.
 
     ``landing`` is a path or glob of landed stats files carrying the landed
     stat-line columns (``source_file`` and ``landed_at`` included).
     ``available_now`` processes what has landed and stops; without it the
-    stream keeps running and picks up new files as they land.
+    stream keeps running and picks up new files as they land. A landed file that
+    Spark wrote as several must not be split by ``max_files_per_trigger``.
     """
-    reader = (
-        spark.readStream.schema(STAT_LINE_SCHEMA)
-        .format(file_format)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
+    reader = spark.readStream.schema(STAT_LINE_SCHEMA).format(file_format)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.load(landing)
@@ -98,8 +78,8 @@ def start_history_stream(
     return writer.start()
 
 
-def refresh_player_seasons(player_path: str) -> BatchHook:
-    """A hook that keeps the player-season table exact after every accepted load.
+def refresh_player_seasons(player_path: str) -> LoadHook:
+    """A hook that keeps the player-season table exact after every load.
 
     The seasons a load touched are recomputed from the history and their
     partitions replaced (dynamic overwrite); other seasons are not rewritten.
@@ -108,10 +88,7 @@ def refresh_player_seasons(player_path: str) -> BatchHook:
     player's group changes between versions.
     """
 
-    def hook(table: HistoryTable, result: BatchResult, batch: DataFrame) -> None:
-        if not result.accepted or result.inserted == 0:
-            return
-        seasons = storage.partition_values(batch)
+    def hook(table: HistoryTable, seasons: list) -> None:
         scoped = table.read().filter(storage.in_partitions("game_season", seasons))
         rows = storage.stage(gold.player_season_stats(silver.current_box_scores(scoped)), "stream-seasons")
         (

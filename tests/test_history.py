@@ -1,5 +1,6 @@
 """Load sequences: the incremental loader and the set-based history agree."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxscores import player_record, snapshots_df, stat_line, stat_lines_df, ts
@@ -48,16 +49,31 @@ def test_incremental_loader_matches_set_based(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path / "history"))
     results = []
     for f in ["f1.json", "f2.json", "f3.json", "f4.json", "f5.json"]:
-        batch = silver.hashed_batches(lines.filter(F.col("source_file") == f), players)
-        results.append(table.load_batch(batch, f))
+        results += table.load_files(lines.filter(F.col("source_file") == f), players).collect()
     assert [(r.accepted, r.inserted) for r in results] == [(True, 1), (True, 0), (True, 1), (True, 1), (False, 0)]
-    again = table.load_batch(silver.hashed_batches(lines.filter(F.col("source_file") == "f1.json"), players), "f1.json")
-    assert again.skipped
+    assert table.load_files(lines, players).count() == 0
     expected = silver.refine_history(silver.hashed_batches(lines, players))
     assert history_rows(table.read()) == history_rows(expected)
     assert table.read().exceptAll(expected).count() == 0
 
 
+def test_a_stop_before_the_ledger_repeats_the_load_without_loss(spark, tmp_path):
+    lines, players = sequence(spark)
+    table = HistoryTable(spark, str(tmp_path / "history"))
+    refreshed = []
+
+    def stop(_table, _seasons):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        table.load_files(lines, players, stop)
+    assert table.ledger().count() == 0 and table.read().count() == 3
+    table.load_files(lines, players, lambda _table, seasons: refreshed.append(seasons))
+    assert refreshed == [[2023]] and table.read().count() == 3
+    assert {r.source_file: r.accepted for r in table.ledger().collect()} == {
+        "f1.json": True, "f2.json": True, "f3.json": True, "f4.json": True, "f5.json": False}
+
+
 def test_replay_accounting(spark):
     lines, players = sequence(spark)
     report = {r.source_file: r for r in replay_accounting(lines, silver.hashed_batches(lines, players)).collect()}
