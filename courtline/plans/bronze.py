@@ -1,7 +1,7 @@
 """Bronze stage: paged API responses to landed raw snapshots.
 
 A paging run first probes the page count, then requests every page. A page is
-*landable* when the response is 200 and its body parses as JSON with a
+*landable* when the response is 200 and its whole body parses as JSON with a
 ``data`` array; the probe only announces the page count and is never landed.
 Landing concatenates the records of the landed pages of a run into a dated
 raw snapshot and reports the pages that could not be landed, so that they can
@@ -10,19 +10,28 @@ be fetched again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.functions.schemas import PLAYER_RECORD_SCHEMA, STAT_RECORD_SCHEMA
+from courtline.operators.flatten import ColumnNameClash
 
 # The response envelope: records stay raw JSON text until a reader applies a schema.
-PAGE_ENVELOPE = "data array<string>, meta struct<total_pages: bigint>"
+PAGE_ENVELOPE = "struct<data: array<string>, meta: struct<total_pages: bigint>>"
 RUN_COLUMNS = ["run_id", "endpoint", "season", "page"]
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
-    """Pages with the parsed envelope ``doc`` and flags ``landable`` and ``landed``."""
-    doc = F.from_json("body", PAGE_ENVELOPE)
+    """Pages with the parsed envelope ``doc`` and flags ``landable`` and ``landed``.
+
+    Spark's JSON reader ignores text after a complete value. So the body is read
+    as the only element of an array and as the only field of an object: no text
+    after it can complete both.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{PAGE_ENVELOPE}>")
+    held = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body string")
+    doc = F.when((F.size(listed) == 1) & held["body"].isNotNull(), F.get(listed, F.lit(0)))
     landable = (F.col("status_code") == 200) & F.col("doc.data").isNotNull()
     return (
         pages.withColumn("doc", doc)
@@ -83,25 +92,24 @@ def snapshot_name(endpoint: Column, season: Column, day: Column) -> Column:
 def landed_records(pages: DataFrame) -> DataFrame:
     """One row per record of every landed page, with its position and target snapshot.
 
-    The snapshot is dated by the UTC day of the run's first request. Runs are
-    few next to records, and adaptive execution picks the join strategy for
-    the per-run dates from their measured size.
+    The snapshot is dated by the UTC day of the run's first request; ``newest``
+    marks the records of the last run of a snapshot. Pages get both before
+    their records are taken apart, so records are never joined.
     """
-    parsed = parse_envelopes(pages)
-    run_day = parsed.groupBy("run_id").agg(
-        F.date_format(utc_wall_clock(F.min("requested_at")), "yyyyMMdd").alias("snapshot_date")
-    )
-    records = (
-        parsed.filter("landed")
-        .select(*RUN_COLUMNS, F.posexplode("doc.data").alias("position", "record"))
-        .join(run_day, "run_id")
-    )
+    runs = pages.groupBy("run_id").agg(
+        F.min("requested_at").alias("first_at"), F.max("endpoint").alias("_endpoint"), F.max("season").alias("_season"))
+    runs = runs.withColumn("snapshot_date", F.date_format(utc_wall_clock(F.col("first_at")), "yyyyMMdd"))
+    later_first = Window.partitionBy("_endpoint", "_season", "snapshot_date").orderBy(F.desc("first_at"), F.desc("run_id"))
+    runs = runs.select("run_id", "snapshot_date", (F.row_number().over(later_first) == 1).alias("newest"))
+    records = parse_envelopes(pages.join(runs, "run_id")).filter("landed").select(
+        *RUN_COLUMNS, "snapshot_date", "newest", F.posexplode("doc.data").alias("position", "record"))
     return records.select(
         *RUN_COLUMNS,
         F.col("position").cast("int").alias("position"),
         F.from_json("record", "id bigint").getField("id").alias("record_id"),
         snapshot_name(F.col("endpoint"), F.col("season"), F.col("snapshot_date")).alias("snapshot"),
         "snapshot_date",
+        "newest",
         "record",
     )
 
@@ -110,11 +118,11 @@ def write_snapshots(records: DataFrame, root: str) -> None:
     """Write raw records as JSON lines under ``dataset=/season=/snapshot_date=``.
 
     Dynamic partition overwrite replaces exactly the snapshots being written,
-    so landing the same run again on the same day replaces its snapshot and
-    leaves every other snapshot alone.
+    so landing again on the same day replaces that day's snapshot and leaves
+    every other snapshot alone. Of several runs of a day, the last one is written.
     """
     (
-        records.select("record", F.col("endpoint").alias("dataset"), "season", "snapshot_date")
+        records.filter("newest").select("record", F.col("endpoint").alias("dataset"), "season", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset", "season", "snapshot_date")
@@ -123,22 +131,55 @@ def write_snapshots(records: DataFrame, root: str) -> None:
 
 
 def land_api_snapshots(pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Land every run's records under ``root`` and return (landed records, failed pages)."""
+    """Land every run's records under ``root`` and return (landed records, failed pages).
+
+    The failed pages are added to the report in ``<root>/_failed_pages``, with the time of the landing.
+    """
     records = landed_records(pages)
     write_snapshots(records, root)
-    return records.drop("snapshot_date", "record"), failed_pages(pages)
+    failed = failed_pages(pages)
+    failed.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_failed_pages")
+    return records.drop("snapshot_date", "newest", "record"), failed
+
+
+def _as_text(dtype: T.DataType) -> T.DataType:
+    """The type with every scalar read as text; arrays and maps stay as they are."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in dtype.fields])
+    return dtype if isinstance(dtype, (T.ArrayType, T.MapType)) else T.StringType()
+
+
+def _converted(value: Column, dtype: T.DataType) -> Column:
+    """Give values read by ``_as_text`` their types; NULL where a value does not convert."""
+    if isinstance(dtype, T.StructType):
+        fields = [_converted(value.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.LongType):  # 3.0 is a whole number, 3.5 is none
+        number = value.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number.try_cast("bigint"))
+    return value if isinstance(dtype, (T.ArrayType, T.MapType, T.StringType)) else value.try_cast(dtype)
+
+
+def _landed_json(pages: DataFrame, endpoint: str) -> DataFrame:
+    """The raw records of one endpoint's landed pages."""
+    landed = parse_envelopes(pages.filter(F.col("endpoint") == F.lit(endpoint))).filter("landed")
+    return landed.select("run_id", "page", F.explode("doc.data").alias("record"))
+
+
+def _typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    read = records.select(F.from_json("record", _as_text(schema)).alias("r"), "run_id", "page")
+    return read.select(*[_converted(F.col("r").getField(f.name), f.dataType).alias(f.name) for f in schema.fields], "run_id", "page")
 
 
 def parse_records(pages: DataFrame, endpoint: str, schema) -> DataFrame:
     """Records of the landed pages of one endpoint, read against a declared schema.
 
-    Every declared field takes the record's value; a field that is absent, null
+    Every declared field takes the record's value, converted where it can be
+    (``"12"`` and ``12.0`` are whole numbers); a field that is absent, null
     or of a type that does not convert is NULL, an absent object is a NULL
     struct, and undeclared fields are ignored.
     """
-    records = landed_records(pages.filter(F.col("endpoint") == F.lit(endpoint)))
-    parsed = records.select(F.from_json("record", schema).alias("r"), "run_id", "page")
-    return parsed.select("r.*", "run_id", "page")
+    return _typed_records(_landed_json(pages, endpoint), schema)
 
 
 def parse_stat_records(pages: DataFrame) -> DataFrame:
@@ -172,39 +213,39 @@ def route_landing_files(listing: DataFrame, folder: str = "landing/") -> DataFra
     )
 
 
+def _with_added(declared: T.StructType, found: T.StructType, known: tuple[str, ...] = ()) -> T.StructType:
+    """The declared fields, then those only found; objects are united field by field."""
+    fields = {f.name: f for f in declared.fields}
+    names = {n.lower(): n for n in (*fields, *known)}
+    for field in found.fields:
+        if field.name in fields:
+            own = fields[field.name].dataType
+            if isinstance(own, T.StructType) and isinstance(field.dataType, T.StructType):
+                fields[field.name] = T.StructField(field.name, _with_added(own, field.dataType))
+        elif field.name.lower() in names:
+            raise ColumnNameClash(f"record field {field.name!r} clashes with {names[field.name.lower()]!r}")
+        else:
+            fields[field.name] = field
+            names[field.name.lower()] = field.name
+    return T.StructType(list(fields.values()))
+
+
 def union_inferred_records(pages: DataFrame, staging: str) -> DataFrame:
     """Landed stats records with every field found in any record, matched by name.
 
-    Declared fields are read exactly as ``parse_stat_records`` reads them; any
-    further top-level field a source adds (such as a new stat) becomes an extra
-    column typed by Spark's JSON inference over all records. The records are
-    staged once as JSON lines under ``staging`` so that inference runs as a
-    distributed scan. Names are matched exactly; a field whose name equals a
-    declared or another field apart from case fails the job rather than being
-    merged.
+    Declared fields and ``plus_minus`` are read exactly as ``parse_stat_records``
+    reads them; any further field a source adds, at the top or inside ``game``,
+    ``player`` or ``team``, is kept there, typed by Spark's JSON inference over all
+    records. The records are staged once as JSON lines in the new folder
+    ``staging`` so that inference runs as a distributed scan. Names are matched
+    exactly; a field whose name equals another one apart from case fails the job
+    rather than being merged.
     """
-    from pyspark.sql import types as T
-
-    from courtline.operators.flatten import ColumnNameClash
-
-    spark = pages.sparkSession
-    records = landed_records(pages.filter(F.col("endpoint") == F.lit("stats")))
-    records.select("record").write.mode("overwrite").text(staging)
-    inferred = spark.read.json(staging).schema
-    declared = {f.name for f in STAT_RECORD_SCHEMA.fields} | {"run_id", "page"}
-    seen = {n.lower(): n for n in declared}
-    extras = []
-    for field in inferred.fields:
-        if field.name in declared or field.name == "_corrupt_record":
-            continue
-        if field.name.lower() in seen:
-            raise ColumnNameClash(f"record field {field.name!r} clashes with {seen[field.name.lower()]!r}")
-        seen[field.name.lower()] = field.name
-        extras.append(field)
-    parsed = records.select(
-        F.from_json("record", STAT_RECORD_SCHEMA).alias("r"),
-        F.from_json("record", T.StructType(extras)).alias("x") if extras else F.lit(None).alias("x"),
-        "run_id",
-        "page",
-    )
-    return parsed.select("r.*", "run_id", "page", *[F.col("x").getField(f.name).alias(f.name) for f in extras])
+    records = _landed_json(pages, "stats")
+    records.select("record").write.text(staging)
+    found = pages.sparkSession.read.option("columnNameOfCorruptRecord", "_unreadable").json(staging).schema
+    found = T.StructType([f for f in found.fields if f.name != "_unreadable"])
+    expected = T.StructType([*STAT_RECORD_SCHEMA.fields, T.StructField("plus_minus", T.LongType())])
+    rows = _typed_records(records, _with_added(expected, found, ("run_id", "page")))
+    declared = STAT_RECORD_SCHEMA.names
+    return rows.select(*declared, "run_id", "page", *[c for c in rows.columns if c not in (*declared, "run_id", "page")])

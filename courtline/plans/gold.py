@@ -273,15 +273,16 @@ def team_benchmarks(current: DataFrame, history: DataFrame) -> DataFrame:
 def team_standings(current: DataFrame) -> DataFrame:
     """Per season and team played for: games, wins, losses and undecided games.
 
-    Built from the current view, so a restated score counts once, and only
+    Each game's newest result counts, also if its restatement holds only some
+    of the players, and only
     final games with a strictly higher score count as wins; ties and
     unfinished games are neither won nor lost. One row per team-game is
     derived from each game's home and visitor side, then aggregated.
     """
-    games = current.select(
-        "game_season", "game_id", "game_home_team_id", "game_visitor_team_id",
-        "game_home_team_score", "game_visitor_team_score", "game_status",
-    ).distinct().withColumn("winner", game_winner(decided_only=True))
+    result = F.struct(
+        "game_home_team_id", "game_visitor_team_id", "game_home_team_score", "game_visitor_team_score", "game_status")
+    games = current.groupBy("game_season", "game_id").agg(F.max_by(result, F.struct("ingestion_date", "hashed")).alias("result"))
+    games = games.select("game_season", "game_id", "result.*").withColumn("winner", game_winner(decided_only=True))
     sides = games.select(
         "game_season", "game_id", "winner",
         F.inline(F.array(

@@ -1,9 +1,10 @@
 -- Per season and team played for: games, wins, losses and undecided games,
--- from the current view; only final games with a higher score are decided.
+-- from the newest result of each game; only final games with a higher score are decided.
 WITH games AS (
-  SELECT DISTINCT game_season, game_id, game_home_team_id, game_visitor_team_id,
+  SELECT game_season, game_id, game_home_team_id, game_visitor_team_id,
          game_home_team_score, game_visitor_team_score, game_status
   FROM current_box_scores
+  QUALIFY row_number() OVER (PARTITION BY game_season, game_id ORDER BY ingestion_date DESC, hashed DESC) = 1
 ), decided AS (
   SELECT *, CASE WHEN game_status = 'Final' AND game_home_team_score > game_visitor_team_score THEN game_home_team_id
                  WHEN game_status = 'Final' AND game_visitor_team_score > game_home_team_score THEN game_visitor_team_id

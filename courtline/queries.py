@@ -80,23 +80,39 @@ def _shared_history(spark: SparkSession, root: str) -> DataFrame:
     version for wins); staging it means the silver plan runs once, and later
     stages read Parquet instead of recomputing from the landed files.
     """
-    staged = storage.stage(refine_box_scores(spark, root), "history")
+    staged = storage.stage(_refined(spark, root), "history")
     return staged.select(*silver.HISTORY_NAMES)
 
 
-def refine_box_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The history of distinct versions after loading every landed stats file in order."""
+def _refined(spark: SparkSession, root: str) -> DataFrame:
+    """The history of distinct versions after loading every landed stats file in order, as a plan."""
     return silver.refine_history(_hashed(spark, root))
 
 
+def refine_box_scores(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Load the landed stats files that are new into the stored history and return it.
+
+    The history lies at ``history_path`` (default: a new folder under the work
+    folder), partitioned by season; the ledger beside it marks loaded files and names
+    rejected ones, so a rerun loads only what has landed since. Files that the
+    landing folder's listing routes to the players load alone are left out.
+    """
+    table = history.HistoryTable(spark, history_path or new_work_path(spark, "history"))
+    routes = bronze.route_landing_files(tables.landing_files(spark, root)).groupBy(F.col("file_name").alias("source_file"))
+    others = routes.agg(F.max(F.col("dataset") == "stats").alias("stats")).where("not stats")
+    lines = tables.stat_lines(spark, root).join(others, "source_file", "left_anti")
+    table.load_files(lines, tables.player_snapshots(spark, root))
+    return table.read()
+
+
 def current_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of every player-game."""
-    return silver.current_box_scores(refine_box_scores(spark, root))
+    return silver.current_box_scores(_refined(spark, root))
 
 
 def box_scores_as_of(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """The current view as it stood at a past load time."""
-    return silver.box_scores_as_of(refine_box_scores(spark, root), as_of)
+    return silver.box_scores_as_of(_refined(spark, root), as_of)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -128,17 +144,17 @@ def league_average(spark: SparkSession, root: str) -> DataFrame:
 
 def game_results(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct reported result of every game, with the winner."""
-    return gold.game_results(refine_box_scores(spark, root))
+    return gold.game_results(_refined(spark, root))
 
 
 def team_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct team id and name pairs with the seasons they span."""
-    return gold.team_names(refine_box_scores(spark, root))
+    return gold.team_names(_refined(spark, root))
 
 
 def team_wins(spark: SparkSession, root: str) -> DataFrame:
     """Wins per season and team, from all reported results."""
-    return gold.team_wins(refine_box_scores(spark, root))
+    return gold.team_wins(_refined(spark, root))
 
 
 def team_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +305,7 @@ def history_hash_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
     """Restated player-games: versions, first and last load, changed fields."""
-    return changes.version_changes(refine_box_scores(spark, root))
+    return changes.version_changes(_refined(spark, root))
 
 
 def latest_player_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -382,13 +398,10 @@ def _history_before(spark: SparkSession, root: str, cut: datetime):
 def merge_insert_new(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
     """History of the files landed before ``cut``, then merged with the later accepted files.
 
-    The merge appends only versions whose fingerprint is new; it is run twice
-    to show that a repeated merge changes nothing. Returns the stored history.
+    The merge appends only versions whose fingerprint is new. Returns the stored history.
     """
     table, after = _history_before(spark, root, cut)
-    source = silver.accepted_rows(after)
-    table.merge_insert_new(source)
-    table.merge_insert_new(source)
+    table.merge_insert_new(silver.accepted_rows(after))
     return table.read()
 
 
@@ -419,18 +432,16 @@ def replay_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
 def _upsert_after_cut(spark: SparkSession, root: str, cut: datetime, build, read) -> DataFrame:
     """Store rows built from the history before ``cut``, then upsert rows from the full history.
 
-    Both histories are staged once (the team summary reads a history in
-    several branches), and the new rows are staged before the two upserts that
-    show a repeated upsert changes nothing.
+    Both histories are staged once, as the team summary reads a history in
+    several branches.
     """
     before, _after = _split_at(spark, root, cut)
     path = new_work_path(spark, "season-table")
     old_history = storage.stage(silver.refine_history(before), "history-before").select(*silver.HISTORY_NAMES)
     rejected: dict = {}
     summaries.upsert_or_report(spark, path, build(old_history), rejected, "old")
-    new_rows = storage.stage(build(_shared_history(spark, root)), "season-rows")
+    new_rows = build(_shared_history(spark, root))
     summaries.upsert_or_report(spark, path, new_rows, rejected, "new")
-    summaries.upsert_or_report(spark, path, new_rows, rejected, "again")
     stored = read(spark, path)
     if stored is None:
         return spark.createDataFrame([], new_rows.schema)
@@ -459,11 +470,9 @@ def summarize_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Gold job: build and upsert both season tables; returns the player-season rows.
 
     The history is stored first (a written table cuts the lineage back to the
-    landed files); the job runs twice to show it leaves both tables unchanged.
+    landed files). Repeated keys are stored as a report beside the tables.
     """
     table = history.HistoryTable(spark, new_work_path(spark, "history"))
-    table.write_initial(refine_box_scores(spark, root))
+    table.write_initial(_refined(spark, root))
     player_path, team_path = new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons")
-    summaries.summarize(spark, table.read(), player_path, team_path)
-    result = summaries.summarize(spark, table.read(), player_path, team_path)
-    return result.player_rows
+    return summaries.summarize(spark, table.read(), player_path, team_path).player_rows

@@ -110,3 +110,32 @@ def test_route_landing_files(spark):
         ("season-player.json", "stats"),
         ("stats-season2023-20240108-f0.json", "stats"),
     ]
+
+
+@pytest.mark.parametrize("rest", [" trailing", "}", "]", "]}", ", {}", '] , "x": 1}'])
+def test_text_after_the_json_makes_a_page_unparsable(spark, rest):
+    rows = [(1, "stats", 2023, 1, 100, at(0), 200, page([REC]) + rest), (1, "stats", 2023, 2, 100, at(0), 200, page([REC]) + " \n")]
+    failed = bronze.failed_pages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.page, r.reason) for r in failed] == [(1, "unparsable")]
+
+
+def test_the_last_run_of_a_day_replaces_its_snapshot(spark, tmp_path):
+    rows = [
+        (1, "stats", 2023, 1, 100, at(0), 200, page([{"id": 1}, {"id": 2}])),
+        (2, "stats", 2023, 1, 100, at(9), 200, page([{"id": 1}, {"id": 2}, {"id": 3}])),
+        (2, "stats", 2023, 2, 100, at(9), 500, None),
+    ]
+    root = str(tmp_path / "raw")
+    records, _failed = bronze.land_api_snapshots(spark.createDataFrame(rows, SCHEMA), root)
+    assert records.count() == 5
+    assert sorted(json.loads(r.value)["id"] for r in spark.read.text(f"{root}/dataset=stats").collect()) == [1, 2, 3]
+    assert [r.page for r in spark.read.parquet(f"{root}/_failed_pages").collect()] == [2]
+
+
+def test_convertible_values_and_added_nested_fields_are_kept(spark, tmp_path):
+    record = {"id": "12", "ast": 3.0, "reb": 3.5, "fg_pct": "0.5", "min": 7, "game": {"id": 7, "arena": "Hall"}, "team": None}
+    one_page = spark.createDataFrame([(1, "stats", 2023, 1, 100, at(0), 200, page([record]))], SCHEMA)
+    row = bronze.parse_stat_records(one_page).first()
+    assert (row.id, row.ast, row.reb, row.fg_pct, row["min"], row.game.id, row.team) == (12, 3, None, 0.5, "7", 7, None)
+    united = bronze.union_inferred_records(one_page, str(tmp_path / "records")).first()
+    assert united.game.arena == "Hall" and united.game.id == 7 and united.plus_minus is None and united.ast == 3

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxscores import player_record, snapshots_df, stat_line, stat_lines_df, ts
-from courtline.plans import silver
+from courtline import queries
+from courtline.plans import gold, silver
 from courtline.plans.history import HistoryTable, replay_accounting
 
 G = dict(game=100, home=1, visitor=2, home_score=30, visitor_score=22)
@@ -98,3 +99,25 @@ def test_lines_before_first_snapshot_are_dropped(spark):
         silver.flatten_stat_lines(stat_lines_df(spark, rows)), snapshots_df(spark, players)
     )
     assert attached.count() == 0
+
+
+def test_standings_take_the_newest_result_of_a_partly_restated_game(spark):
+    first = dict(game=100, home=1, visitor=2, home_score=30, visitor_score=22)
+    restated = first | dict(home_score=20)
+    rows = [
+        stat_line(1, 10, team=1, source_file="f1.json", landed_at=ts(2), **first),
+        stat_line(2, 20, team=2, source_file="f1.json", landed_at=ts(2), **first),
+        stat_line(1, 10, team=1, source_file="f2.json", landed_at=ts(3), **restated),
+    ]
+    players = snapshots_df(spark, [player_record(10, 1, "p.json", ts(1)), player_record(20, 2, "p.json", ts(1))])
+    current = silver.current_box_scores(silver.refine_history(silver.hashed_batches(stat_lines_df(spark, rows), players)))
+    standings = {r.team_id: (r.games, r.wins, r.losses) for r in gold.team_standings(current).collect()}
+    assert standings == {"1": (1, 0, 1), "2": (1, 1, 0)}
+
+
+def test_the_history_job_loads_only_new_files(spark, data_dir, tmp_path):
+    path = str(tmp_path / "history")
+    first = queries.refine_box_scores(spark, f"{data_dir}/sf0.001", path).count()
+    files = HistoryTable(spark, path).ledger().count()
+    assert queries.refine_box_scores(spark, f"{data_dir}/sf0.001", path).count() == first > 0
+    assert HistoryTable(spark, path).ledger().count() == files > 0
