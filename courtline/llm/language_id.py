@@ -99,13 +99,17 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 3000, landmarks:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; NULL languages and texts teach nothing.
 
     At most ``sample_rows`` rows are used, in a fixed pseudo-random order and as
-    many of each language as there are, each with the piece in its middle. Only its
+    many of each language as there are, each with the piece in its middle. With more
+    languages than that, the most frequent ones are learned. Only its
     n-gram presence (512 bytes) reaches the Spark driver. Without any row the model knows no language.
     """
     rows = labelled.where("lang is not null and text is not null")
     order = F.xxhash64(F.col("doc_id"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    ids = rows.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= sample_rows)
+    # Twice the rows that can be used are ranked, so that a frequent language is not sorted in one task.
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(sample_rows)
+    first = order / F.lit(2.0**64) + 0.5 <= 2 * sample_rows / F.col("n")
+    ids = rows.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(first).select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= sample_rows)
     ids = ids.select("doc_id", F.struct("turn", order, "doc_id").alias("place")).orderBy("place").limit(sample_rows)
     sample = rows.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").select("text", "lang", F.col("place.turn").cast("long").alias("place"))
     found = sample.mapInArrow(_packed, "lang string, place long, bits binary").collect()
