@@ -14,6 +14,7 @@ from courtline.llm.chat_format import format_conversations, unescaped
 from courtline.llm.edited_counts import edited_token_counts
 from courtline.llm.language_id import fit_language_model, predict_languages
 from courtline.llm.license_notices import license_notices, notice_templates
+from courtline.llm.license_texts import license_texts
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.source_mix import mix_sources
 from courtline.llm.token_files import read_token_files, write_token_files
@@ -105,11 +106,30 @@ def test_license_notices(spark, documents, no_documents):
     ]
     found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notice_templates(spark))
     assert {r.doc_id: (r.licenses, r.first_words) for r in found.collect()} == {
-        0: (["MIT"], [2]), 1: (["Apache-2.0"], [0]), 2: (["GPL-3.0"], [0]), 3: ([], []), 4: ([], []), 5: ([], [])}
+        0: (["MIT"], [2]), 1: (["Apache-2.0"], [0]), 2: (["GPL-2.0"], [0]), 3: ([], []), 4: ([], []), 5: ([], [])}
     assert license_notices(documents, notice_templates(spark).limit(0)).where("size(licenses) > 0").count() == 0
     assert license_notices(no_documents, notice_templates(spark)).count() == 0
 
 
+def test_full_license_texts_and_versions(spark):
+    full = {name: text for name, text in license_texts() if len(text) > 250 and "\n" in text}
+    # Made-up files: each full text after a few words, headers, and several licenses in one file.
+    cases = [([name], f"Some words before. {text}") for name, text in full.items()]
+    cases += [
+        (["GPL-2.0"], "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+         "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+        (["GPL-1.0-or-later"], "Licensed under the GNU General Public License. See the file."),
+        (["LGPL-2.1"], "Distributed under the GNU Lesser General Public License, version 2.1"), (["ISC"], "Released under the ISC License"),
+        (["CC-BY-SA-3.0"], "Licensed under CC BY-SA 3.0."), (["GPL-2.0", "GPL-3.0"], full["GPL-2.0"] + " Licensed under the GNU General Public License, version 3"),
+        (["BSD-2-Clause", "BSD-3-Clause", "MIT"], full["BSD-2-Clause"] + full["BSD-3-Clause"] + full["MIT"]),
+        (["BSD-3-Clause"], full["BSD-3-Clause"].replace("the copyright holder nor", "Example Works Inc nor")),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r for r in license_notices(docs, notice_templates(spark)).collect()}
+    assert {k: found[k].licenses for k in found} == {k: want for k, (want, _) in enumerate(cases)}
+    assert {tuple(found[k].first_words) for k in range(len(full))} == {(3,)}
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns that quote control strings, escaped and not.
     turns = [
