@@ -23,8 +23,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose language can be told; empty texts and texts without a letter go."""
+    """Keep the documents whose language can be told; empty texts and texts without a letter go.
+
+    Without a labelled document no language can be learned; all texts with a letter are kept then.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     found = language_id.predict_languages(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 
