@@ -1,8 +1,26 @@
 """The corpus pipeline on documents without labels and with ids that repeat or are missing."""
 
+from collections import Counter
+
 import corpus_pipeline
+from courtline.sources.storage import stage
 
 
 def test_unlabelled_documents_are_kept(spark, documents):
     kept = corpus_pipeline.known_language(spark, documents, "")  # no row has a language
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in documents.collect()} - {0, 1, 2, 4}
+
+
+def test_ids_may_repeat_or_be_missing(spark):
+    # Made-up documents: one stored three times, one id with two texts, two rows without an id.
+    text = lambda k: " ".join(f"w{'abcdefghij'[k]}{n}" for n in range(50))
+    rows = [(7, text(0))] * 3 + [(8, text(1)), (8, text(2)), (None, text(3)), (None, text(4))]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    docs = stage(corpus_pipeline.known_language(spark, docs, ""))
+    docs = stage(corpus_pipeline.one_of_each_group(spark, docs, ""))
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted({(i or 0, t) for i, t in rows})
+    copies = Counter(r.text for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert set(copies) == {text(k) for k in range(5)} and set(copies.values()) <= {1, 2}
+    # Repeats that reach the mixing stage are rows of their own.
+    repeated = spark.createDataFrame([(7, text(0), "s")] * 4, "doc_id long, text string, source string")
+    assert corpus_pipeline.mixed_sources(spark, repeated, "").count() == 6
