@@ -5,21 +5,27 @@ A paging run first probes the page count, then requests every page. A page is
 ``data`` array; the probe only announces the page count and is never landed.
 Landing concatenates the records of the landed pages of a run into a dated
 raw snapshot and reports the pages that could not be landed, so that they can
-be fetched again.
+be fetched again. ``read_snapshots`` reads the landed files back for the silver load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.schemas import PLAYER_RECORD_SCHEMA, STAT_RECORD_SCHEMA
 from courtline.operators.flatten import ColumnNameClash
+from courtline.sources import storage
 
 # The response envelope: records stay raw JSON text until a reader applies a schema.
 PAGE_ENVELOPE = "struct<data: array<string>, meta: struct<total_pages: bigint>>"
 RUN_COLUMNS = ["run_id", "endpoint", "season", "page"]
+SNAPSHOT_FOLDERS = ["dataset", "season", "snapshot_date"]
+#: Beside the snapshots: which run each of them holds and when it landed, and the failed pages of every landing.
+LANDED, FAILED = "_landed", "_failed_pages"
+#: What Spark's JSON reader accepts although JSON does not.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
@@ -29,8 +35,8 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
     as the only element of an array and as the only field of an object: no text
     after it can complete both.
     """
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{PAGE_ENVELOPE}>")
-    held = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body string")
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{PAGE_ENVELOPE}>", STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body string", STRICT_JSON)
     doc = F.when((F.size(listed) == 1) & held["body"].isNotNull(), F.get(listed, F.lit(0)))
     landable = (F.col("status_code") == 200) & F.col("doc.data").isNotNull()
     return (
@@ -42,10 +48,13 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """Requests whose response cannot be landed, probes included, with the reason."""
+    return _failures(parse_envelopes(pages))
+
+
+def _failures(parsed: DataFrame) -> DataFrame:
     reason = F.when(F.col("status_code") != 200, F.lit("http")).otherwise(F.lit("unparsable"))
     return (
-        parse_envelopes(pages)
-        .filter(~F.col("landable"))
+        parsed.filter(~F.col("landable"))
         .select("run_id", "endpoint", "season", "page", "requested_at", "status_code", reason.alias("reason"))
     )
 
@@ -89,57 +98,71 @@ def snapshot_name(endpoint: Column, season: Column, day: Column) -> Column:
     ).otherwise(F.concat(F.lit("players-"), day, F.lit(".json")))
 
 
-def landed_records(pages: DataFrame) -> DataFrame:
-    """One row per record of every landed page, with its position and target snapshot.
+def landed_runs(parsed: DataFrame) -> DataFrame:
+    """Per run: the day that dates its snapshot, its last request, and whether the snapshot is to hold it.
 
-    The snapshot is dated by the UTC day of the run's first request; ``newest``
-    marks the records of the last run of a snapshot. Pages get both before
-    their records are taken apart, so records are never joined.
+    A snapshot is dated by the UTC day of the run's first request. Of several
+    runs of one snapshot the one that began last is held; a run that landed no
+    page never replaces one that did.
     """
-    runs = pages.groupBy("run_id").agg(
-        F.min("requested_at").alias("first_at"), F.max("endpoint").alias("_endpoint"), F.max("season").alias("_season"))
-    runs = runs.withColumn("snapshot_date", F.date_format(utc_wall_clock(F.col("first_at")), "yyyyMMdd"))
+    runs = parsed.groupBy("run_id").agg(
+        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("landed_at"),
+        F.max("endpoint").alias("_endpoint"), F.max("season").alias("_season"), F.max("landed").alias("_landed"))
+    runs = runs.where("_landed").withColumn("snapshot_date", F.date_format(utc_wall_clock(F.col("first_at")), "yyyyMMdd"))
     later_first = Window.partitionBy("_endpoint", "_season", "snapshot_date").orderBy(F.desc("first_at"), F.desc("run_id"))
-    runs = runs.select("run_id", "snapshot_date", (F.row_number().over(later_first) == 1).alias("newest"))
-    records = parse_envelopes(pages.join(runs, "run_id")).filter("landed").select(
-        *RUN_COLUMNS, "snapshot_date", "newest", F.posexplode("doc.data").alias("position", "record"))
-    return records.select(
-        *RUN_COLUMNS,
-        F.col("position").cast("int").alias("position"),
-        F.from_json("record", "id bigint").getField("id").alias("record_id"),
-        snapshot_name(F.col("endpoint"), F.col("season"), F.col("snapshot_date")).alias("snapshot"),
-        "snapshot_date",
-        "newest",
-        "record",
-    )
+    return runs.select("run_id", "snapshot_date", "landed_at", (F.row_number().over(later_first) == 1).alias("newest"))
 
 
-def write_snapshots(records: DataFrame, root: str) -> None:
-    """Write raw records as JSON lines under ``dataset=/season=/snapshot_date=``.
-
-    Dynamic partition overwrite replaces exactly the snapshots being written,
-    so landing again on the same day replaces that day's snapshot and leaves
-    every other snapshot alone. Of several runs of a day, the last one is written.
-    """
-    (
-        records.filter("newest").select("record", F.col("endpoint").alias("dataset"), "season", "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "season", "snapshot_date")
-        .text(root)
-    )
+def _replace_snapshots(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the snapshots among ``rows`` and leaves every other one alone."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SNAPSHOT_FOLDERS).option("path", path)
 
 
 def land_api_snapshots(pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Land every run's records under ``root`` and return (landed records, failed pages).
 
-    The failed pages are added to the report in ``<root>/_failed_pages``, with the time of the landing.
+    Records are written as JSON lines under ``dataset=/season=/snapshot_date=``, so
+    landing again on the same day replaces that day's snapshot. Which run a
+    snapshot holds, and when that ended, is noted in ``<root>/_landed``; the failed pages are
+    added to ``<root>/_failed_pages``, with the time of the landing. Bodies are parsed
+    once, into a table that lives as long as the landing.
+    """
+    with storage.Scratch(pages.sparkSession, "landing") as scratch:
+        parsed = scratch.stage(parse_envelopes(pages).select(
+            *RUN_COLUMNS, "requested_at", "status_code", "landable", "landed", F.col("doc.data").alias("data")), "pages")
+        held = parsed.where("landed").join(landed_runs(parsed), "run_id").withColumn(
+            "snapshot", snapshot_name(F.col("endpoint"), F.col("season"), F.col("snapshot_date")))
+        newest = held.where("newest").withColumn("dataset", F.col("endpoint"))
+        _replace_snapshots(newest.select(F.explode("data").alias("record"), *SNAPSHOT_FOLDERS), root).format("text").save()
+        notes = newest.groupBy(*SNAPSHOT_FOLDERS).agg(
+            F.max("snapshot").alias("source_file"), F.max("run_id").alias("run_id"), F.max("landed_at").alias("landed_at"))
+        _replace_snapshots(notes, f"{root}/{LANDED}").format("parquet").save()
+        failed = storage.stage(_failures(parsed), "failed-pages")
+        failed.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/{FAILED}")
+        records = held.select(*RUN_COLUMNS, "snapshot", F.posexplode("data").alias("position", "record")).select(
+            *RUN_COLUMNS, F.col("position").cast("int").alias("position"),
+            F.from_json("record", "id bigint").getField("id").alias("record_id"), "snapshot")
+        return storage.stage(records, "landed-records"), failed
+
+
+def read_snapshots(spark: SparkSession, root: str, dataset: str = "stats", schema: T.StructType = STAT_RECORD_SCHEMA) -> DataFrame:
+    """The records of a dataset's landed snapshot files, with ``source_file`` and ``landed_at``.
+
+    Declared fields are read like those of ``parse_records``. A file is traced to
+    its snapshot by the folders that hold it; ``source_file`` is the snapshot's name and
+    ``landed_at`` the time of its run's last request. Only the folders of ``dataset`` are read.
     """
-    records = landed_records(pages)
-    write_snapshots(records, root)
-    failed = failed_pages(pages)
-    failed.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_failed_pages")
-    return records.drop("snapshot_date", "newest", "record"), failed
+    folders = T.StructType([T.StructField(name, T.StringType()) for name in SNAPSHOT_FOLDERS])
+    raw = spark.read.schema(T.StructType([*_as_text(schema).fields, *folders.fields])).json(root)
+    note = T.StructType([
+        T.StructField("source_file", T.StringType()), T.StructField("run_id", T.LongType()), T.StructField("landed_at", T.TimestampType())])
+    notes = spark.read.schema(T.StructType([*note.fields, *folders.fields])).parquet(f"{root}/{LANDED}").alias("notes")
+    own = raw.where(F.col("dataset") == F.lit(dataset)).alias("own")
+    same = F.lit(True)
+    for name in SNAPSHOT_FOLDERS:
+        same = same & F.col(f"own.{name}").eqNullSafe(F.col(f"notes.{name}"))
+    values = [_converted(F.col(f"own.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
+    return own.join(notes, same).select(*values, "notes.source_file", "notes.landed_at")
 
 
 def _as_text(dtype: T.DataType) -> T.DataType:

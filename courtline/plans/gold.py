@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import composite_key, safe_div
+from courtline.plans.silver import newest_first
 
 LEAGUE_OVERALL = "League Overall"
 LEAGUE_TOP_5 = "League Top 5"
@@ -37,7 +38,7 @@ PER_WEIGHTS = {
 PLAYER_RATES = [
     ("apg", "ast"), ("bpg", "blk"), ("mpg", "min"), ("ppg", "pts"), ("rpg", "reb"),
     ("spg", "stl"), ("tpg", "turnover"), ("pfpg", "pf"), ("fgmpg", "fgm"),
-    ("fgapg", "fga"),
+    ("fgapg", "fga"), ("fg3mpg", "fg3m"), ("fg3apg", "fg3a"), ("ftmpg", "ftm"), ("ftapg", "fta"),
 ]
 
 # Stats summed per player-season; every player metric is built from these sums.
@@ -46,6 +47,9 @@ SUMMED_PLAYER_STATS = [
     "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb",
 ]
 
+# One group of the player-season summary.
+PLAYER_SEASON_GROUP = ["game_season", "team_full_name_current", "player_id", "player"]
+
 PLAYER_SEASON_COLUMNS = [
     "game_season", "team_full_name_current", "player_id", "player", "source_key", "gp",
     "apg", "bpg", "mpg", "ppg", "rpg", "spg", "tpg", "pfpg", "fgmpg", "fgapg", "fg_pct",
@@ -71,6 +75,14 @@ TEAM_SEASON_COLUMNS = (
 
 TEAM_GAME_COLUMNS = ["game_season", "team_id", "team_full_name", "game_id"] + TEAM_GAME_STATS
 
+GAME_RESULT_COLUMNS = [
+    "game_season", "game_id", "game_home_team_id", "game_home_team_score",
+    "game_visitor_team_id", "game_visitor_team_score",
+]
+
+# What the team summaries read of the history.
+TEAM_HISTORY_COLUMNS = TEAM_GAME_COLUMNS + GAME_RESULT_COLUMNS[2:] + ["source_key", "ingestion_date", "hashed"]
+
 
 def player_name() -> Column:
     """Display name: first and last name joined by a space, a NULL part skipped."""
@@ -110,17 +122,36 @@ def effective_fg_pct(s: dict[str, Column]) -> Column:
     return F.try_divide(s["fgm"].cast("double") + F.lit(0.5) * s["fg3m"].cast("double"), s["fga"].cast("double"))
 
 
+def player_sums() -> list[Column]:
+    """Games played and the summed stats of a group of current rows; zero-minute games count."""
+    return [F.count(F.lit(1)).alias("gp"), *[F.sum(c).alias(f"s_{c}") for c in SUMMED_PLAYER_STATS]]
+
+
 def player_season_stats(current: DataFrame, standard_ts: bool = False) -> DataFrame:
     """Games played, per-game rates, shooting fractions and efficiency per player-season.
 
     One aggregation: every metric is a function of per-group sums, so Spark
-    computes each sum once with map-side partial aggregation. ``gp`` counts
-    rows, zero-minute games included.
+    computes each sum once with map-side partial aggregation. A season of a
+    player whose rows carry several current teams or name spellings has several rows.
+    """
+    grouped = current.withColumn("player", player_name()).groupBy(*PLAYER_SEASON_GROUP).agg(*player_sums())
+    return season_measures(grouped, standard_ts)
+
+
+def player_season_rows(current: DataFrame) -> DataFrame:
+    """One row per player and season, whatever teams and name spellings the rows carry.
+
+    The measures are those of ``player_season_stats`` over all rows of the
+    player-season; team and name are those of the newest row, which the one
+    aggregation carries along.
     """
-    sums = [F.sum(c).alias(f"s_{c}") for c in SUMMED_PLAYER_STATS]
-    grouped = current.groupBy(
-        "game_season", "team_full_name_current", "player_id", player_name().alias("player")
-    ).agg(F.count(F.lit(1)).alias("gp"), *sums)
+    newest = F.min_by(F.struct("team_full_name_current", player_name().alias("player")), newest_first())
+    grouped = current.groupBy("player_id", "game_season").agg(newest.alias("_newest"), *player_sums())
+    return season_measures(grouped.select("*", "_newest.*"))
+
+
+def season_measures(sums: DataFrame, standard_ts: bool = False) -> DataFrame:
+    """The player-season columns from the sums of ``player_sums``."""
     s = {c: F.col(f"s_{c}") for c in SUMMED_PLAYER_STATS}
     gp = F.col("gp")
     ts = true_shooting_standard(s) if standard_ts else true_shooting(s)
@@ -128,18 +159,37 @@ def player_season_stats(current: DataFrame, standard_ts: bool = False) -> DataFr
         "source_key": composite_key("player_id", "game_season"),
         **{name: safe_div(s[stat], gp) for name, stat in PLAYER_RATES},
         "fg_pct": safe_div(s["fgm"], s["fga"]),
-        "fg3mpg": safe_div(s["fg3m"], gp),
-        "fg3apg": safe_div(s["fg3a"], gp),
         "fg3_pct": safe_div(s["fg3m"], s["fg3a"]),
-        "ftmpg": safe_div(s["ftm"], gp),
-        "ftapg": safe_div(s["fta"], gp),
         "ft_pct": safe_div(s["ftm"], s["fta"]),
         "per": efficiency_rating(s),
         "ts": ts,
         "ato": safe_div(s["ast"], s["turnover"]),
         "efg": effective_fg_pct(s),
     }
-    return grouped.withColumns(out).select(*PLAYER_SEASON_COLUMNS)
+    return sums.withColumns(out).select(*PLAYER_SEASON_COLUMNS)
+
+
+#: Games that the rolling efficiency covers, the latest included.
+FORM_GAMES = 5
+
+
+def player_game_log(current: DataFrame) -> DataFrame:
+    """Every current player-game in date order, with the efficiency of the game and of the last five.
+
+    The rolling value is the efficiency of the summed stats of this game and the four
+    before it, not a mean of single values. A moving frame over one window holds
+    five rows at a time, so a long career costs sorting but no memory.
+    """
+    career = Window.partitionBy("player_id").orderBy(F.asc_nulls_last("game_date"), F.asc_nulls_last("game_id"))
+    recent = career.rowsBetween(1 - FORM_GAMES, 0)
+    return current.select(
+        "player_id",
+        F.row_number().over(career).alias("game_no"),
+        player_name().alias("player"),
+        "game_season", "game_date", "game_id", "team_full_name", "min", "pts", "reb", "ast",
+        efficiency_rating({c: F.col(c) for c in SUMMED_PLAYER_STATS}).alias("per"),
+        efficiency_rating({c: F.sum(c).over(recent) for c in SUMMED_PLAYER_STATS}).alias("per_last5"),
+    )
 
 
 def team_game_totals(current: DataFrame) -> DataFrame:
@@ -149,11 +199,12 @@ def team_game_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def _team_measures() -> list[Column]:
-    return [F.avg(total).alias(name) for name, total in TEAM_RATES] + [
-        F.try_divide(F.sum("ftm").cast("double"), F.sum("fta").cast("double")).alias("ft_pct"),
-        F.try_divide(F.sum("fg3m").cast("double"), F.sum("fg3a").cast("double")).alias("fg3_pct"),
-        F.try_divide(F.sum("fgm").cast("double"), F.sum("fga").cast("double")).alias("fg_pct"),
+def _team_measures(side: str = "", prefix: str = "") -> list[Column]:
+    """Mean team-game output and shooting fractions of a group, from the totals found under ``side``."""
+    made = {"ft_pct": ("ftm", "fta"), "fg3_pct": ("fg3m", "fg3a"), "fg_pct": ("fgm", "fga")}
+    return [F.avg(side + total).alias(prefix + name) for name, total in TEAM_RATES] + [
+        F.try_divide(F.sum(side + hit).cast("double"), F.sum(side + tried).cast("double")).alias(prefix + name)
+        for name, (hit, tried) in made.items()
     ]
 
 
@@ -197,12 +248,6 @@ def game_winner(decided_only: bool = False) -> Column:
     return F.when(home > visitor, F.col("game_home_team_id")).otherwise(F.col("game_visitor_team_id"))
 
 
-GAME_RESULT_COLUMNS = [
-    "game_season", "game_id", "game_home_team_id", "game_home_team_score",
-    "game_visitor_team_id", "game_visitor_team_score",
-]
-
-
 def game_results(history: DataFrame) -> DataFrame:
     """Each distinct reported result of every game, over all versions, with the winner."""
     return history.select(*GAME_RESULT_COLUMNS).distinct().withColumn("team_id_winner", game_winner())
@@ -262,12 +307,41 @@ def top_teams_average(team_games: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def team_benchmarks(current: DataFrame, history: DataFrame) -> DataFrame:
-    """The team-season table: team rows plus the league and top-five benchmark rows."""
+    """The team-season table: team rows plus the league and top-five benchmark rows.
+
+    Grouping sets give all three kinds of rows from one pass over the team-games:
+    by team, by season, and by season and membership of the top teams. The
+    joined key table holds at most five rows per season.
+    """
     games = team_game_totals(current)
     top = top_teams_by_wins(team_wins(history))
-    return team_season_stats(games).unionByName(league_average(games)).unionByName(
-        top_teams_average(games, top)
-    )
+    keys = top.select("game_season", "team_full_name", F.lit(True).alias("_top")).distinct()
+    marked = games.join(F.broadcast(keys), ["game_season", "team_full_name"], "left").withColumn(
+        "_top", F.coalesce("_top", F.lit(False)))
+    sets = [["game_season", "team_full_name"], ["game_season"], ["game_season", "_top"]]
+    grouped = marked.groupingSets(sets, "game_season", "team_full_name", "_top").agg(
+        F.grouping("team_full_name").alias("_cohort"), F.grouping("_top").alias("_any"), *_team_measures())
+    label = F.when(F.col("_cohort") == 0, F.col("team_full_name")).when(F.col("_any") == 1, F.lit(LEAGUE_OVERALL))
+    named = grouped.where("_any = 1 or _top").withColumn("team_full_name", label.otherwise(F.lit(LEAGUE_TOP_5)))
+    return named.withColumn("source_key", composite_key("team_full_name", "game_season")).select(*TEAM_SEASON_COLUMNS)
+
+
+def team_opponent_stats(team_games: DataFrame) -> DataFrame:
+    """What opponents produce against each team, and the team's difference from it in every measure.
+
+    Team-games are paired within their game; one without an opponent is left
+    out. A game has two teams, so the pairs are as many as the team-games.
+    """
+    totals = F.struct(*TEAM_GAME_STATS)
+    own = team_games.select("game_season", "game_id", "team_id", "team_full_name", totals.alias("own"))
+    other = team_games.select("game_season", "game_id", F.col("team_id").alias("other_id"), totals.alias("opp"))
+    pairs = own.join(other, ["game_season", "game_id"]).where("team_id != other_id")
+    measured = pairs.groupBy("game_season", "team_full_name").agg(
+        F.count(F.lit(1)).alias("games"), *_team_measures("own.", "own_"), *_team_measures("opp.", "opp_"))
+    names = [n for n in TEAM_SEASON_COLUMNS if n not in ("game_season", "team_full_name", "source_key")]
+    return measured.select(
+        "game_season", "team_full_name", "games", *[f"opp_{n}" for n in names],
+        *[(F.col(f"own_{n}") - F.col(f"opp_{n}")).alias(f"net_{n}") for n in names])
 
 
 def team_standings(current: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+#: Stored beside each version: the file that brought it and the number of the load.
+LINEAGE = [T.StructField("source_file", T.StringType()), T.StructField("load_no", T.LongType())]
+
+
 class HistoryTable:
     """An append-only, season-partitioned history of stat-line versions."""
 
@@ -43,9 +47,19 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """The stored versions, in the history column order."""
+        return self.versions().select(*HISTORY_NAMES)
+
+    def versions(self) -> DataFrame:
+        """The stored versions with their lineage; ``load_no`` is 0 where a version has none."""
+        schema = T.StructType([*silver_history_schema().fields, *LINEAGE])
         if not storage.table_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], silver_history_schema())
-        return self.spark.read.parquet(self.path).select(*HISTORY_NAMES)
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return stored.withColumn("load_no", F.coalesce("load_no", F.lit(0)))
+
+    def last_load(self) -> int:
+        """The highest load number stored; loads count from 1."""
+        return self.versions().agg(F.max("load_no")).first()[0] or 0
 
     def ledger(self) -> DataFrame:
         """One row per consumed landed file."""
@@ -53,7 +67,7 @@ class HistoryTable:
 
     def write_initial(self, rows: DataFrame) -> None:
         """Create the history from a backfill (rows already one per fingerprint)."""
-        storage.write_partitioned(rows.select(*HISTORY_NAMES), self.path)
+        storage.write_partitioned(rows.select(*HISTORY_NAMES, F.lit(1).cast("bigint").alias("load_no")), self.path)
 
     def merge_insert_new(
         self, source: DataFrame, staged: bool = False, seasons: list | None = None
@@ -68,44 +82,56 @@ class HistoryTable:
             source = source.withColumn("batch_at", F.col("ingestion_date"))
         if "source_file" not in source.columns:
             source = source.withColumn("source_file", F.lit(None).cast("string"))
-        unique = silver.first_delivery(source).select(*HISTORY_NAMES)
+        number = F.lit(self.last_load() + 1).cast("bigint").alias("load_no")
+        unique = silver.first_delivery(source).select(*HISTORY_NAMES, "source_file", number)
         result, appended = storage.append_new(self.spark, self.path, unique, staged=staged, seasons=seasons)
         return result.inserted, appended
 
     def load_files(
-        self, lines: DataFrame, snapshots: DataFrame, on_loaded: Callable[[HistoryTable, list], None] | None = None
+        self,
+        lines: DataFrame,
+        snapshots: DataFrame,
+        on_loaded: Callable[[HistoryTable, list], None] | None = None,
+        periods_of: Callable[[DataFrame], DataFrame] = silver.player_team_intervals,
     ) -> DataFrame:
         """Load every landed file in ``lines`` that the ledger does not hold, all as one set.
 
         The history ends up as if the files had been loaded one by one, oldest
         first. A file whose ids repeat is rejected whole: nothing of it is written.
-        Returns the ledger rows of this load.
+        A file that landed again later than the ledger says counts as new.
+        ``periods_of`` derives from the player snapshots which team a player
+        belonged to when a line landed. Returns the ledger rows of this load.
 
         The ledger is written last. A load that stops before it is repeated as a
         whole: versions stored already are not added again (nor counted as
         ``inserted``), and ``on_loaded``, which gets the table and the seasons
         of the load, runs again.
         """
-        fresh = lines.where("source_file is not null").join(self.ledger().select("source_file"), "source_file", "left_anti")
-        hashed = storage.stage(silver.hashed_batches(fresh, snapshots), "landed-files")
-        seasons = storage.partition_values(hashed)
-        stored = self.read().filter(storage.in_partitions(storage.PARTITION, seasons)).select("hashed")
-        unique = silver.first_delivery(silver.accepted_rows(hashed))
-        added = storage.stage(unique.join(stored, "hashed", "left_anti"), "new-versions")
-        added.select(*HISTORY_NAMES).write.mode("append").partitionBy(storage.PARTITION).parquet(self.path)
-        if on_loaded is not None and seasons:
-            on_loaded(self, seasons)
-        files = fresh.groupBy("source_file").agg(F.max("landed_at").alias("batch_at"))
-        checks = silver.validate_unique_ids(hashed).select("source_file", "rows", "passed")
-        counts = added.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
-        loaded = files.join(checks, "source_file", "left").join(counts, "source_file", "left").select(
-            "source_file",
-            "batch_at",
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_in"),
-            F.coalesce("passed", F.lit(True)).alias("accepted"),
-            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        )
-        loaded = storage.stage(loaded, "loaded-files")
+        seen = self.ledger().groupBy(F.col("source_file").alias("_file")).agg(F.max("batch_at").alias("_at"))
+        known = (F.col("source_file") == F.col("_file")) & (F.col("landed_at") <= F.col("_at"))
+        fresh = lines.where("source_file is not null").join(seen, known, "left_anti")
+        number = self.last_load() + 1
+        with storage.Scratch(self.spark, "load") as scratch:
+            hashed = scratch.stage(silver.hashed_lines(fresh, periods_of(snapshots)), "landed-files")
+            seasons = storage.partition_values(hashed)
+            stored = self.read().filter(storage.in_partitions(storage.PARTITION, seasons)).select("hashed")
+            unique = silver.first_delivery(silver.accepted_rows(hashed))
+            added = unique.join(stored, "hashed", "left_anti").withColumn("load_no", F.lit(number).cast("bigint"))
+            added = added.select(*HISTORY_NAMES, "source_file", "load_no")
+            added.write.mode("append").partitionBy(storage.PARTITION).parquet(self.path)
+            if on_loaded is not None and seasons:
+                on_loaded(self, seasons)
+            files = fresh.groupBy("source_file").agg(F.max("landed_at").alias("batch_at"))
+            checks = silver.validate_unique_ids(hashed).select("source_file", "rows", "passed")
+            counts = self.versions().where(F.col("load_no") == number).groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
+            loaded = files.join(checks, "source_file", "left").join(counts, "source_file", "left").select(
+                "source_file",
+                "batch_at",
+                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_in"),
+                F.coalesce("passed", F.lit(True)).alias("accepted"),
+                F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+            )
+            loaded = storage.stage(loaded, "loaded-files")
         loaded.write.mode("append").parquet(self.ledger_path)
         return loaded
 

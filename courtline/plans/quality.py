@@ -69,3 +69,35 @@ def history_hash_repeats(hashed: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
+
+
+def game_reconciliation(stat_lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Per game and side: the reported score against the points delivered and the points in the history.
+
+    ``score_gap`` shows lines that were never delivered (or a wrong score), ``load_gap``
+    lines that were delivered but are missing or outdated in the history. The
+    newest delivery counts, both for the score and for each line; where
+    deliveries of one time disagree, the greatest value counts. Re-deliveries are
+    combined before anything is joined, so all three sides have one row per game and team.
+    """
+    lines = stat_lines.where("game.id is not null").select(
+        F.col("game.id").alias("game_id"), F.col("team.id").alias("team_id"), "id", "pts", "landed_at",
+        F.struct("game.season", "game.home_team_id", "game.home_team_score", "game.visitor_team_id", "game.visitor_team_score").alias("game"))
+    fields = ["season", "home_team_id", "home_team_score", "visitor_team_id", "visitor_team_score"]
+    reports = lines.groupBy("game_id", "landed_at").agg(*[F.max(f"game.{f}").alias(f) for f in fields])
+    games = reports.groupBy("game_id").agg(F.max_by(F.struct(*fields), "landed_at").alias("g"))
+    side = lambda name: F.struct(
+        F.lit(name).alias("side"), F.col(f"g.{name}_team_id").alias("team_id"), F.col(f"g.{name}_team_score").alias("reported"))
+    sides = games.select("game_id", F.col("g.season").alias("game_season"), F.inline(F.array(side("home"), side("visitor"))))
+
+    newest = lines.groupBy("game_id", "team_id", "id").agg(F.max(F.struct("landed_at", "pts"))["pts"].alias("pts"))
+    counted = lambda rows, name: rows.groupBy("game_id", "team_id").agg(
+        F.count(F.lit(1)).alias(f"{name}_lines"), F.sum(F.coalesce("pts", F.lit(0))).cast("bigint").alias(f"{name}_pts"))
+    delivered = counted(newest, "delivered")
+    stored = counted(current.select(F.col("game_id").cast("bigint"), F.col("team_id").cast("bigint"), "pts"), "stored")
+    both = sides.join(delivered, ["game_id", "team_id"], "left").join(stored, ["game_id", "team_id"], "left").fillna(
+        0, ["delivered_lines", "delivered_pts", "stored_lines", "stored_pts"])
+    return both.select(
+        "game_id", "side", "game_season", "team_id", "reported", "delivered_lines", "delivered_pts", "stored_lines", "stored_pts",
+        (F.col("reported") - F.col("delivered_pts")).alias("score_gap"),
+        (F.col("delivered_pts") - F.col("stored_pts")).alias("load_gap"))

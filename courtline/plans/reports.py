@@ -7,7 +7,7 @@ how does the team compare with the league and its five best teams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.stats import (
@@ -17,7 +17,8 @@ from courtline.operators.stats import (
     group_approx_median,
     group_median,
 )
-from courtline.plans.gold import LEAGUE_OVERALL, LEAGUE_TOP_5
+from courtline.plans.gold import LEAGUE_OVERALL, LEAGUE_TOP_5, TEAM_SEASON_COLUMNS
+from courtline.sources.storage import in_partitions
 
 DEFAULT_SEASON = 2023
 MIN_GAMES = 5
@@ -157,6 +158,75 @@ def approx_distinct_players(current: DataFrame) -> DataFrame:
     return group_approx_distinct(current, ["game_season", "team_id", "team_full_name"], "player_id", "players")
 
 
+TEAM_MEASURES = [c for c in TEAM_SEASON_COLUMNS if c not in ("game_season", "team_full_name", "source_key")]
+
+
+def team_efficiency_report(player_seasons: DataFrame, team_seasons: DataFrame, seasons: list | None = None) -> DataFrame:
+    """Every team's season: its regular players below the league median, and its distance from both benchmarks.
+
+    Reads only the two stored season tables; with ``seasons`` only those
+    partitions. A team that has regulars but no team row, or the reverse, is
+    listed too. NULL seasons form a season of their own. Medians and benchmarks have one row per season,
+    which makes their broadcasts safe.
+    """
+    if seasons is not None:
+        player_seasons, team_seasons = (t.where(in_partitions("game_season", seasons)) for t in (player_seasons, team_seasons))
+    regulars = regular_players(player_seasons).select("game_season", F.col("team_full_name_current").alias("team"), "player", "per")
+    medians = regulars.groupBy(F.col("game_season").alias("m_season")).agg(F.median("per").alias("median_per"))
+    below = F.col("per") < F.col("median_per")
+    rosters = regulars.join(F.broadcast(medians), F.col("game_season").eqNullSafe(F.col("m_season"))).where("team is not null")
+    rosters = rosters.groupBy(F.col("game_season").alias("r_season"), F.col("team").alias("r_team")).agg(
+        F.count(F.lit(1)).alias("regulars"), F.count(F.when(below, 1)).alias("below_median"),
+        F.array_sort(F.collect_list(F.when(below, F.col("player")))).alias("below_median_players"))
+
+    named = lambda label: F.max(F.when(F.col("team_full_name") == F.lit(label), F.struct(*TEAM_MEASURES)))
+    benchmarks = team_seasons.groupBy(F.col("game_season").alias("b_season")).agg(
+        named(LEAGUE_OVERALL).alias("league"), named(LEAGUE_TOP_5).alias("top5"))
+    teams = team_seasons.where(~F.col("team_full_name").isin(LEAGUE_OVERALL, LEAGUE_TOP_5)).select(
+        "game_season", "team_full_name", F.struct(*TEAM_MEASURES).alias("own"))
+    same = F.col("game_season").eqNullSafe(F.col("r_season")) & (F.col("team_full_name") == F.col("r_team"))
+    both = teams.join(rosters, same, "full_outer").select(
+        # A season may be NULL itself, so the side that has the team gives it.
+        F.when(F.col("team_full_name").isNotNull(), F.col("game_season")).otherwise(F.col("r_season")).alias("game_season"),
+        F.coalesce("team_full_name", "r_team").alias("team"), "own", "regulars", "below_median", "below_median_players")
+    report = both.join(F.broadcast(medians), F.col("game_season").eqNullSafe(F.col("m_season")), "left").join(
+        F.broadcast(benchmarks), F.col("game_season").eqNullSafe(F.col("b_season")), "left")
+    none = F.lit(0).cast("bigint")
+    return report.select(
+        "game_season", "team", F.coalesce("regulars", none).alias("regulars"), "median_per",
+        F.coalesce("below_median", none).alias("below_median"),
+        F.coalesce("below_median_players", F.array().cast("array<string>")).alias("below_median_players"),
+        *[(F.col(f"own.{m}") - F.col(f"{b}.{m}")).alias(f"{m}_vs_{b}") for b in ("league", "top5") for m in TEAM_MEASURES])
+
+
+def player_efficiency_trend(player_seasons: DataFrame) -> DataFrame:
+    """For each regular season of a player, the change in efficiency since their previous regular one.
+
+    Seasons in which a player was no regular are bridged. Players are told apart by
+    id alone, so namesakes stay apart and a new team changes nothing.
+    """
+    by_season = Window.partitionBy("player_id").orderBy("game_season")
+    series = regular_players(player_seasons).where("per is not null and game_season is not null and player_id is not null")
+    series = series.withColumn("previous_season", F.lag("game_season").over(by_season)).withColumn(
+        "previous_per", F.lag("per").over(by_season))
+    return series.where("previous_season is not null").select(
+        "player_id", "game_season", "player", "team_full_name_current", "gp", "mpg", "per", "previous_season",
+        "previous_per", (F.col("per") - F.col("previous_per")).alias("per_change"))
+
+
+def season_leaders(player_seasons: DataFrame, places: int = 10) -> DataFrame:
+    """The regular players with the highest values of every season, in efficiency and each per-game rate.
+
+    Equal values share a rank, and a tie at the last place extends the list. The
+    rank is limited before the shuffle, so a season sends few rows per task.
+    """
+    long = regular_players(player_seasons).select("game_season", "player_id", "player", "team_full_name_current", *CORRELATED_METRICS).unpivot(
+        ["game_season", "player_id", "player", "team_full_name_current"], CORRELATED_METRICS, "category", "value").where("value is not null")
+    best = Window.partitionBy("game_season", "category").orderBy(F.desc("value"))
+    return long.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= places).select(
+        "game_season", "category", "player_id", "rank", "player", "team_full_name_current", "value")
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, for a quick look; no order is implied."""
     return df.limit(n)

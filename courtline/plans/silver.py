@@ -31,6 +31,8 @@ from courtline.functions.schemas import (
     HISTORY_NAMES,
 )
 from courtline.operators.flatten import flatten
+from courtline.operators.intervals import validity_periods
+from courtline.operators.salting import SALT, dealt, repeated
 
 ID_COLUMNS = {"id", "game_id", "player_id", "team_id", "game_home_team_id", "game_visitor_team_id"}
 BATCH_COLUMNS = ["source_file", "batch_at"]
@@ -47,45 +49,48 @@ def flatten_player_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def player_team_intervals(snapshots: DataFrame) -> DataFrame:
-    """For each player, the current team over each interval between snapshot days.
+    """For each player, the periods in which one team was the current one.
 
     A player's record on a snapshot day holds from that day until the next day
     that holds the player. When a day has several records for one player, the
-    smallest team full name wins (NULL only if no record has a team). The
-    result has one row per player and snapshot day, so it grows with the
-    snapshots, not with the stat lines.
+    smallest team full name wins (NULL only if no record has a team).
+    Successive days with one team form one period, so the result grows with the
+    players and their moves, not with the snapshots.
     """
     daily = snapshots.groupBy(
-        F.col("id").alias("ref_player_id"), F.col("landed_at").alias("valid_from")
+        F.col("id").alias("ref_player_id"), F.col("landed_at").alias("day")
     ).agg(F.min("team.full_name").alias("team_full_name_current"))
-    by_player = Window.partitionBy("ref_player_id").orderBy("valid_from")
-    return daily.withColumn("valid_to", F.lead("valid_from").over(by_player))
+    return validity_periods(daily, "ref_player_id", "day", ["team_full_name_current"])
 
 
-def attach_current_team(flat_stats: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``team_full_name_current`` from the player snapshot current at landing time.
-
-    An equi-join on player id with a range condition on the validity interval:
-    each stat line matches at most one interval, so rows are never multiplied,
-    and lines of players unknown at that time are dropped. Spark picks the join
-    strategy from the measured size of the interval table (adaptive execution
-    broadcasts it only while it is small) and splits a hot player id through
-    skew-join handling.
+def attach_team(flat_stats: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``team_full_name_current`` from the period that holds a line's landing time.
+
+    An equi-join on player id with a range condition on the period: each stat
+    line matches at most one, so rows are never multiplied, and lines of players
+    unknown at that time are dropped. The lines of a hot player are dealt over
+    several tasks; adaptive execution broadcasts the periods while they are small.
     """
-    intervals = player_team_intervals(snapshots)
+    lines, periods = dealt(flat_stats), repeated(periods)
     matched = (
-        (flat_stats["player_id"] == intervals["ref_player_id"])
-        & (intervals["valid_from"] <= flat_stats["landed_at"])
-        & (intervals["valid_to"].isNull() | (flat_stats["landed_at"] < intervals["valid_to"]))
+        (lines["player_id"] == periods["ref_player_id"])
+        & (lines[SALT] == periods[SALT])
+        & (periods["valid_from"] <= lines["landed_at"])
+        & (periods["valid_to"].isNull() | (lines["landed_at"] < periods["valid_to"]))
     )
-    return flat_stats.join(intervals, matched, "inner").select(
-        *[flat_stats[c] for c in flat_stats.columns], intervals["team_full_name_current"]
+    return lines.join(periods, matched, "inner").select(
+        *[lines[c] for c in flat_stats.columns], periods["team_full_name_current"]
     )
 
 
-def _conformed_value(name: str, dtype) -> F.Column:
+def attach_current_team(flat_stats: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add ``team_full_name_current`` from the player snapshot current at landing time."""
+    return attach_team(flat_stats, player_team_intervals(snapshots))
+
+
+def _conformed_value(name: str, dtype, clock: bool) -> F.Column:
     if name == "min":
-        return minutes_played("min")
+        return minutes_played("min", clock)
     if name == "source_key":
         return composite_key(id_text("player_id"), id_text("game_id"))
     if name == "ingestion_date":
@@ -95,7 +100,7 @@ def _conformed_value(name: str, dtype) -> F.Column:
     return F.col(name).try_cast(dtype)
 
 
-def conform(attached: DataFrame, keep_batch: bool = True) -> DataFrame:
+def conform(attached: DataFrame, keep_batch: bool = True, clock: bool = False) -> DataFrame:
     """Give stat lines the history schema and drop exact repeats within a file.
 
     Every conversion is a ``try_cast``: a value that does not convert becomes
@@ -106,7 +111,7 @@ def conform(attached: DataFrame, keep_batch: bool = True) -> DataFrame:
     The repeat removal is an aggregation on all columns, so map-side partial
     aggregation collapses copies before anything is shuffled.
     """
-    values = [_conformed_value(n, t).alias(n) for n, t in HISTORY_COLUMNS[:44]]
+    values = [_conformed_value(n, t, clock).alias(n) for n, t in HISTORY_COLUMNS[:44]]
     out = attached.select(*values, F.col("source_file")).dropDuplicates()
     if not keep_batch:
         return out.drop("source_file")
@@ -147,20 +152,27 @@ def row_hash(conformed: DataFrame, null_safe: bool = False) -> DataFrame:
     return conformed.withColumn("hashed", fingerprint(null_safe=null_safe))
 
 
-def hashed_batches(stat_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+def hashed_lines(stat_lines: DataFrame, periods: DataFrame, clock: bool = False) -> DataFrame:
+    """Conformed, fingerprinted rows of landed lines, each with the team that ``periods`` gives its player.
+
+    With ``clock`` the minutes of clock-style text such as '34:12' are read, too.
+    """
+    return row_hash(conform(attach_team(flatten_stat_lines(stat_lines), periods), clock=clock))
+
+
+def hashed_batches(stat_lines: DataFrame, snapshots: DataFrame, clock: bool = False) -> DataFrame:
     """Every landed file's conformed, fingerprinted rows, with ``source_file`` kept."""
-    attached = attach_current_team(flatten_stat_lines(stat_lines), snapshots)
-    return row_hash(conform(attached))
+    return hashed_lines(stat_lines, player_team_intervals(snapshots), clock)
 
 
 def accepted_rows(hashed: DataFrame) -> DataFrame:
     """Rows of the files that pass the unique-id check, with each file's ``batch_at``.
 
     The check table has one row per landed file; adaptive execution broadcasts
-    it when small, and a shuffle join with skew splitting takes over otherwise.
+    it when small. Otherwise the rows of a large file are dealt over several tasks.
     """
     passed = validate_unique_ids(hashed).filter("passed").select(*BATCH_COLUMNS)
-    return hashed.join(passed, "source_file")
+    return dealt(hashed).join(repeated(passed), ["source_file", SALT]).drop(SALT)
 
 
 def first_delivery(rows: DataFrame) -> DataFrame:
@@ -201,6 +213,12 @@ def latest_per_key(df: DataFrame, key: str, order: list[F.Column]) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
+def newest_first() -> F.Column:
+    """An order in which the current version of a player-game is the smallest: latest ingestion, then smallest hash."""
+    age = F.coalesce(-F.unix_micros("ingestion_date"), F.lit(2**63 - 1))
+    return F.struct(age.alias("age"), F.col("hashed").alias("hashed"))
+
+
 def current_box_scores(history: DataFrame) -> DataFrame:
     """The newest version of each player-game: latest ingestion, ties by smallest hash."""
     return latest_per_key(history, "source_key", [F.desc("ingestion_date"), F.asc("hashed")])
@@ -226,6 +244,7 @@ __all__ = [
     "HISTORY_NAMES",
     "accepted_rows",
     "attach_current_team",
+    "attach_team",
     "box_scores_as_of",
     "conform",
     "conformed_output",
@@ -235,8 +254,10 @@ __all__ = [
     "flatten_player_snapshots",
     "flatten_stat_lines",
     "hashed_batches",
+    "hashed_lines",
     "hashed_output",
     "latest_per_key",
+    "newest_first",
     "player_team_intervals",
     "refine_history",
     "row_hash",

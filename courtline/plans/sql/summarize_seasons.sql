@@ -1,2 +1,2 @@
--- The gold job returns the player-season rows of the full history.
-SELECT * FROM player_season_stats
+-- The stored player-season table after a first run.
+SELECT * FROM player_season_rows

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from courtline.plans import bronze, changes, gold, history, quality, reports, silver, summaries
+from courtline.plans import bronze, changes, gold, history, ingest, quality, reports, silver, summaries
 from courtline.session import new_work_path
 from courtline.sources import storage, tables
 
@@ -73,20 +73,26 @@ def validate_unique_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _shared_history(spark: SparkSession, root: str) -> DataFrame:
-    """The refined history staged once as a table, for jobs that read it in several branches.
+def _refined(spark: SparkSession, root: str, **landed) -> DataFrame:
+    """The history of distinct versions after loading landed stats files in order, as a plan.
 
-    Team summaries read the history twice (current rows for totals, every
-    version for wins); staging it means the silver plan runs once, and later
-    stages read Parquet instead of recomputing from the landed files.
+    ``landed`` may limit the files by their landing time (see ``tables.lines_between``).
     """
-    staged = storage.stage(_refined(spark, root), "history")
-    return staged.select(*silver.HISTORY_NAMES)
+    if not landed:
+        return silver.refine_history(_hashed(spark, root))
+    lines = tables.lines_between(spark, root, **landed)
+    return silver.refine_history(silver.hashed_batches(lines, tables.player_snapshots(spark, root)))
 
 
-def _refined(spark: SparkSession, root: str) -> DataFrame:
-    """The history of distinct versions after loading every landed stats file in order, as a plan."""
-    return silver.refine_history(_hashed(spark, root))
+def _from_history(spark: SparkSession, history_rows: DataFrame, columns: list[str], build) -> DataFrame:
+    """``build(history)`` for jobs that read the history in several branches.
+
+    Team summaries read it twice (current rows for totals, every version for
+    wins). The columns they need are stored once, so the silver plan runs once;
+    the copy is deleted as soon as the result, which is small, is stored.
+    """
+    with storage.Scratch(spark, "history") as scratch:
+        return storage.stage(build(scratch.stage(history_rows.select(*columns), "history")), "summary")
 
 
 def refine_box_scores(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
@@ -112,7 +118,7 @@ def current_box_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def box_scores_as_of(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """The current view as it stood at a past load time."""
-    return silver.box_scores_as_of(_refined(spark, root), as_of)
+    return silver.box_scores_as_of(_refined(spark, root, until=as_of), as_of)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -167,26 +173,50 @@ def top_teams_by_wins(spark: SparkSession, root: str) -> DataFrame:
     return gold.top_teams_by_wins(team_wins(spark, root))
 
 
-def _games_and_top(spark: SparkSession, root: str):
-    history = _shared_history(spark, root)
-    games = gold.team_game_totals(silver.current_box_scores(history))
-    return games, gold.top_teams_by_wins(gold.team_wins(history))
+def _games_and_top(history: DataFrame):
+    return gold.team_game_totals(silver.current_box_scores(history)), gold.top_teams_by_wins(gold.team_wins(history))
+
+
+def _team_summary(spark: SparkSession, root: str, build) -> DataFrame:
+    return _from_history(spark, _refined(spark, root), gold.TEAM_HISTORY_COLUMNS, build)
 
 
 def top_team_games(spark: SparkSession, root: str) -> DataFrame:
     """Team-game totals of each season's five best teams."""
-    return gold.top_team_games(*_games_and_top(spark, root))
+    return _team_summary(spark, root, lambda history: gold.top_team_games(*_games_and_top(history)))
 
 
 def top_teams_average(spark: SparkSession, root: str) -> DataFrame:
     """Per season: the top-five benchmark row."""
-    return gold.top_teams_average(*_games_and_top(spark, root))
+    return _team_summary(spark, root, lambda history: gold.top_teams_average(*_games_and_top(history)))
 
 
 def team_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """The team-season table with league and top-five benchmark rows."""
-    history = _shared_history(spark, root)
-    return gold.team_benchmarks(silver.current_box_scores(history), history)
+    return _team_summary(spark, root, lambda history: gold.team_benchmarks(silver.current_box_scores(history), history))
+
+
+def team_opponent_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The defensive half of the team-season table: opponents' output and the net difference in every measure."""
+    return gold.team_opponent_stats(team_game_totals(spark, root))
+
+
+def player_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every current player-game in date order with its rolling five-game efficiency."""
+    return gold.player_game_log(current_box_scores(spark, root))
+
+
+def _player_season_rows(spark: SparkSession, root: str) -> DataFrame:
+    return gold.player_season_rows(current_box_scores(spark, root))
+
+
+def season_tables_as_of(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The player-season and team-season tables as they stood at a past load time.
+
+    Files that landed later are skipped by the scan.
+    """
+    return _from_history(
+        spark, _refined(spark, root, until=as_of), silver.HISTORY_NAMES, lambda history: summaries.season_tables_as_of(history, as_of))
 
 
 # ---- reports ----------------------------------------------------------------
@@ -258,10 +288,28 @@ def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def season_efficiency_report(spark: SparkSession, root: str, team: str = REPORT_TEAM) -> DataFrame:
     """The analysis as one long table: profile, correlations, medians, team and player drill-downs."""
-    history = _shared_history(spark, root)
-    player_seasons = storage.stage(gold.player_season_stats(silver.current_box_scores(history)), "player-seasons")
-    benchmarks = gold.team_benchmarks(silver.current_box_scores(history), history)
-    return reports.season_report(reports.active_players(player_seasons), benchmarks, team, REPORT_SEASON)
+    def build(history: DataFrame) -> DataFrame:
+        player_seasons = storage.stage(gold.player_season_stats(silver.current_box_scores(history)), "player-seasons")
+        benchmarks = gold.team_benchmarks(silver.current_box_scores(history), history)
+        return reports.season_report(reports.active_players(player_seasons), benchmarks, team, REPORT_SEASON)
+
+    return _from_history(spark, _refined(spark, root), silver.HISTORY_NAMES, build)
+
+
+def team_efficiency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's season from the stored tables: regulars below the league median, distance from both benchmarks."""
+    stored = _summarized(spark, root)
+    return reports.team_efficiency_report(stored.player_rows, stored.team_rows)
+
+
+def player_efficiency_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Regular players' change in efficiency since their previous regular season."""
+    return reports.player_efficiency_trend(_player_season_rows(spark, root))
+
+
+def season_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best regular players of every season in efficiency and each per-game rate."""
+    return reports.season_leaders(_player_season_rows(spark, root))
 
 
 def duplicate_player_season_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -301,6 +349,11 @@ def history_hash_repeats(spark: SparkSession, root: str) -> DataFrame:
     return quality.history_hash_repeats(row_hash(spark, root))
 
 
+def game_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per game and side: the reported score, the points delivered and the points in the history."""
+    return quality.game_reconciliation(tables.stat_lines(spark, root), current_box_scores(spark, root))
+
+
 # ---- change tracking ----------------------------------------------------------
 
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +394,17 @@ def land_api_snapshots(spark: SparkSession, root: str, target: str | None = None
     return records
 
 
+def ingest_api_history(spark: SparkSession, root: str, landing: str | None = None, history_path: str | None = None) -> DataFrame:
+    """Land the API's stats pages as JSON snapshots and load those files into the history, which is returned.
+
+    ``landing`` and ``history_path`` default to new folders under the work folder;
+    given the same ones again, the job adds nothing.
+    """
+    pages, snapshots = tables.api_pages(spark, root), tables.player_snapshots(spark, root)
+    landing = landing or new_work_path(spark, "landing")
+    return ingest.ingest_api_history(pages, snapshots, landing, history_path or new_work_path(spark, "history")).read()
+
+
 def parse_stat_records(spark: SparkSession, root: str) -> DataFrame:
     """Landed stats records read against the declared stats schema."""
     return bronze.parse_stat_records(tables.api_pages(spark, root))
@@ -378,21 +442,12 @@ def fetch_api_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- stored tables and incremental loads -------------------------------------
 
-def _split_at(spark: SparkSession, root: str, cut: datetime):
-    """Fingerprinted rows of the files landed before ``cut`` and of those at or after it."""
-    hashed = _hashed(spark, root)
-    checks = silver.validate_unique_ids(hashed).select("source_file", F.col("batch_at").alias("_file_at"))
-    dated = hashed.join(checks, "source_file")
-    before = dated.filter(F.col("_file_at") < F.lit(cut)).drop("_file_at")
-    after = dated.filter(F.col("_file_at") >= F.lit(cut)).drop("_file_at")
-    return before, after
-
-
 def _history_before(spark: SparkSession, root: str, cut: datetime):
-    before, after = _split_at(spark, root, cut)
+    """The stored history of the files landed before ``cut``, and the fingerprinted rows of the later ones."""
     table = history.HistoryTable(spark, new_work_path(spark, "history"))
-    table.write_initial(silver.refine_history(before))
-    return table, after
+    table.write_initial(_refined(spark, root, end=cut))
+    later = tables.lines_between(spark, root, start=cut)
+    return table, silver.hashed_batches(later, tables.player_snapshots(spark, root))
 
 
 def merge_insert_new(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
@@ -409,8 +464,8 @@ def refresh_changed_seasons(spark: SparkSession, root: str, cut: datetime = INCR
     """Seasons changed by an incremental load, with the summary partitions refreshed.
 
     Builds both season tables from the history before ``cut``, merges the later
-    files, and recomputes and upserts only the seasons that received versions.
-    Returns, per changed season, the versions added and the new player-games.
+    files, and recomputes and upserts only the seasons that received versions or lost
+    a game to them. Returns, per season that received any, the versions added and the new player-games.
     """
     table, after = _history_before(spark, root, cut)
     player_path, team_path = new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons")
@@ -418,7 +473,7 @@ def refresh_changed_seasons(spark: SparkSession, root: str, cut: datetime = INCR
     target = storage.stage(table.read().select("source_key").distinct(), "target-keys")
     _inserted, appended = table.merge_insert_new(silver.accepted_rows(after))
     report = storage.stage(summaries.changed_seasons(appended, target), "changed-seasons")
-    seasons = storage.partition_values(report)
+    seasons = summaries.seasons_of(table.read(), appended)
     if seasons:
         summaries.summarize(spark, table.read(), player_path, team_path, seasons)
     return report
@@ -429,50 +484,40 @@ def replay_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
     return history.replay_accounting(tables.stat_lines(spark, root), _hashed(spark, root))
 
 
-def _upsert_after_cut(spark: SparkSession, root: str, cut: datetime, build, read) -> DataFrame:
-    """Store rows built from the history before ``cut``, then upsert rows from the full history.
-
-    Both histories are staged once, as the team summary reads a history in
-    several branches.
-    """
-    before, _after = _split_at(spark, root, cut)
-    path = new_work_path(spark, "season-table")
-    old_history = storage.stage(silver.refine_history(before), "history-before").select(*silver.HISTORY_NAMES)
-    rejected: dict = {}
-    summaries.upsert_or_report(spark, path, build(old_history), rejected, "old")
-    new_rows = build(_shared_history(spark, root))
+def _upsert_after_cut(spark: SparkSession, root: str, cut: datetime, columns: list[str], build, read) -> DataFrame:
+    """Store rows built from the history before ``cut``, then upsert rows from the full history."""
+    path, rejected = new_work_path(spark, "season-table"), {}
+    old_rows = _from_history(spark, _refined(spark, root, end=cut), columns, build)
+    summaries.upsert_or_report(spark, path, old_rows, rejected, "old")
+    new_rows = _from_history(spark, _refined(spark, root), columns, build)
     summaries.upsert_or_report(spark, path, new_rows, rejected, "new")
-    stored = read(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], new_rows.schema)
-    return stored
+    return read(spark, path, new_rows)
 
 
 def upsert_player_seasons(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
     """Player-season table after upserting full-history rows over rows from before ``cut``."""
     return _upsert_after_cut(
-        spark, root, cut,
-        lambda h: gold.player_season_stats(silver.current_box_scores(h)),
-        summaries.read_player_seasons,
-    )
+        spark, root, cut, silver.HISTORY_NAMES,
+        lambda h: gold.player_season_rows(silver.current_box_scores(h)), summaries.read_player_seasons)
 
 
 def upsert_team_seasons(spark: SparkSession, root: str, cut: datetime = INCREMENT_CUT) -> DataFrame:
     """Team-season table after upserting full-history rows over rows from before ``cut``."""
     return _upsert_after_cut(
-        spark, root, cut,
-        lambda h: gold.team_benchmarks(silver.current_box_scores(h), h),
-        summaries.read_team_seasons,
-    )
+        spark, root, cut, gold.TEAM_HISTORY_COLUMNS,
+        lambda h: gold.team_benchmarks(silver.current_box_scores(h), h), summaries.read_team_seasons)
 
 
-def summarize_seasons(spark: SparkSession, root: str) -> DataFrame:
-    """Gold job: build and upsert both season tables; returns the player-season rows.
+def _summarized(spark: SparkSession, root: str) -> summaries.SummaryResult:
+    """Both season tables, stored from the full history.
 
-    The history is stored first (a written table cuts the lineage back to the
-    landed files). Repeated keys are stored as a report beside the tables.
+    The history is stored first (a written table cuts the lineage back to the landed files).
     """
     table = history.HistoryTable(spark, new_work_path(spark, "history"))
     table.write_initial(_refined(spark, root))
-    player_path, team_path = new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons")
-    return summaries.summarize(spark, table.read(), player_path, team_path).player_rows
+    return summaries.summarize(spark, table.read(), new_work_path(spark, "player-seasons"), new_work_path(spark, "team-seasons"))
+
+
+def summarize_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Gold job: build and upsert both season tables; returns the stored player-season table."""
+    return _summarized(spark, root).player_rows

@@ -78,6 +78,39 @@ def stage(df: DataFrame, label: str = "staged") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Staged tables of one job in a folder of its own, deleted when the job is done.
+
+    Use as a context manager: ``stage`` stores a DataFrame like the function
+    ``stage``, ``drop`` deletes one table as soon as its successor is stored, and
+    leaving the block deletes the rest. Whatever a job returns must be stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = new_work_path(spark, label)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_exc) -> None:
+        self._delete(self.path)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as the table ``name`` of this job, which must be new, and read it back."""
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this job that no later step reads."""
+        for name in names:
+            self._delete(f"{self.path}/{name}")
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 @dataclass
 class AppendResult:
     inserted: int

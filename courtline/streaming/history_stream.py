@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtline.functions.schemas import STAT_LINE_SCHEMA
-from courtline.plans import gold, silver
 from courtline.plans.history import HistoryTable
-from courtline.sources import storage
+from courtline.plans.season_sums import PlayerSeasonSums
 
 log = logging.getLogger(__name__)
 
@@ -79,23 +78,14 @@ def start_history_stream(
 
 
 def refresh_player_seasons(player_path: str) -> LoadHook:
-    """A hook that keeps the player-season table exact after every load.
+    """A hook that keeps the player-season sums at ``player_path`` exact after every load.
 
-    The seasons a load touched are recomputed from the history and their
-    partitions replaced (dynamic overwrite); other seasons are not rewritten.
-    Replacing whole season partitions, rather than upserting keys, keeps the
-    table equal to the player-season summary of the history even when a
-    player's group changes between versions.
+    Replaced versions are subtracted and new ones added, so a load costs what it
+    touches and a game that changes season leaves its old one. Read the table
+    with ``PlayerSeasonSums(spark, player_path).read()``.
     """
 
-    def hook(table: HistoryTable, seasons: list) -> None:
-        scoped = table.read().filter(storage.in_partitions("game_season", seasons))
-        rows = storage.stage(gold.player_season_stats(silver.current_box_scores(scoped)), "stream-seasons")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("game_season")
-            .parquet(player_path)
-        )
+    def hook(table: HistoryTable, _seasons: list) -> None:
+        PlayerSeasonSums(table.spark, player_path).refresh(table)
 
     return hook

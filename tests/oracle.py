@@ -12,11 +12,13 @@ import pandas as pd
 TABLES = ["stat_lines", "player_snapshots", "api_pages", "landing_files"]
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, lines: str = "true") -> tuple[list[str], list[tuple]]:
+    """Run a statement over the tables of a folder; ``lines`` is a condition on the stat lines it sees."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        seen = lines if t == "stat_lines" else "true"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet') WHERE {seen}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -9,7 +9,8 @@ from datetime import datetime, timezone
 import pytest
 
 from courtline.operators.flatten import ColumnNameClash
-from courtline.plans import bronze
+from courtline.plans import bronze, ingest
+from boxscores import player_record, snapshots_df
 
 SCHEMA = ("run_id bigint, endpoint string, season bigint, page bigint, per_page bigint, "
           "requested_at timestamp, status_code int, body string")
@@ -139,3 +140,48 @@ def test_convertible_values_and_added_nested_fields_are_kept(spark, tmp_path):
     assert (row.id, row.ast, row.reb, row.fg_pct, row["min"], row.game.id, row.team) == (12, 3, None, 0.5, "7", 7, None)
     united = bronze.union_inferred_records(one_page, str(tmp_path / "records")).first()
     assert united.game.arena == "Hall" and united.game.id == 7 and united.plus_minus is None and united.ast == 3
+
+
+def test_a_failed_rerun_keeps_the_snapshot_of_the_day(spark, tmp_path):
+    rows = [(1, "stats", 2023, 1, 100, at(0), 200, page([{"id": 1}])), (2, "stats", 2023, 1, 100, at(9), 500, None)]
+    root = str(tmp_path / "raw")
+    bronze.land_api_snapshots(spark.createDataFrame(rows, SCHEMA), root)
+    assert [r.id for r in bronze.read_snapshots(spark, root).collect()] == [1]
+    bronze.land_api_snapshots(spark.createDataFrame(rows[1:], SCHEMA), root)
+    assert [r.id for r in bronze.read_snapshots(spark, root).collect()] == [1]
+
+
+@pytest.mark.parametrize("body", ["{'data': []}", '{"data": [NaN]}', '{"data": [Infinity]}'])
+def test_bodies_that_are_no_json_are_unparsable(spark, body):
+    failed = bronze.failed_pages(spark.createDataFrame([(1, "stats", 2023, 1, 100, at(0), 200, body)], SCHEMA)).collect()
+    assert [r.reason for r in failed] == ["unparsable"]
+
+
+def test_landed_files_are_read_like_pages(spark, pages, tmp_path):
+    root = str(tmp_path / "raw")
+    bronze.land_api_snapshots(pages, root)
+    read = bronze.read_snapshots(spark, root)
+    want = bronze.parse_stat_records(pages).drop("run_id", "page")
+    assert read.select(*want.columns).exceptAll(want).count() == 0 and want.exceptAll(read.select(*want.columns)).count() == 0
+    assert {(r.source_file, r.landed_at.second) for r in read.collect()} == {("stats-season2023-20240108.json", 4)}
+
+
+def test_landing_to_history_from_files(spark, tmp_path):
+    record = lambda number, pts: {"id": number, "pts": pts, "min": "20", "game": {"id": number, "season": 2023}, "player": {"id": 10}, "team": {"id": 1}}
+    rows = [
+        (1, "stats", 2023, 0, 100, at(1), 200, page([record(1, 5)])),
+        (1, "stats", 2023, 1, 100, at(2), 200, page([record(1, 5), record(2, 6)])),
+        (1, "stats", 2023, 2, 100, at(3), 503, None),
+        (2, "stats", 2021, 1, 100, at(4), 200, page([record(3, 1), record(3, 2)])),  # one id, two versions: rejected
+    ]
+    players = snapshots_df(spark, [player_record(10, 2, "p.json", datetime(2024, 2, 1, tzinfo=timezone.utc))])
+    landing, history = str(tmp_path / "raw"), str(tmp_path / "history")
+    for _ in range(2):
+        table = ingest.ingest_api_history(spark.createDataFrame(rows, SCHEMA), players, landing, history)
+        assert sorted((r.id, r.pts, r.team_full_name_current, r.ingestion_date.second) for r in table.read().collect()) == [
+            ("1", 5, "Beta Town Bears", 3), ("2", 6, "Beta Town Bears", 3)]
+        assert {r.source_file: r.accepted for r in table.ledger().collect()} == {
+            "stats-season2023-20240108.json": True, "stats-season2021-20240108.json": False}
+    later = [(3, "stats", 2023, 1, 100, at(9), 200, page([record(1, 5), record(2, 7), record(4, 1)]))]
+    table = ingest.ingest_api_history(spark.createDataFrame(later, SCHEMA), players, landing, history)
+    assert sorted((r.id, r.pts) for r in table.read().collect()) == [("1", 5), ("2", 6), ("2", 7), ("4", 1)]

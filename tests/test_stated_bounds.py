@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline import queries
-from courtline.plans import gold, reports, silver
+from courtline.plans import reports, sql
+from oracle import compare, duckdb_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,34 +50,20 @@ def test_preview_rows_come_from_current_view(spark, root):
     assert preview.exceptAll(current).count() == 0
 
 
-def test_team_upsert_rule(spark, root):
-    got = queries.upsert_team_seasons(spark, root)
-    before, _ = queries._split_at(spark, root, queries.INCREMENT_CUT)
-    old_history = silver.refine_history(before)
-    old = gold.team_benchmarks(silver.current_box_scores(old_history), old_history)
-    full = queries.refine_box_scores(spark, root)
-    new = gold.team_benchmarks(silver.current_box_scores(full), full)
-    want = new.unionByName(old.join(new.select("source_key"), "source_key", "left_anti").select(*new.columns))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_player_upsert_rule(spark, root):
-    got = queries.upsert_player_seasons(spark, root)
-    full = queries.refine_box_scores(spark, root)
-    new = gold.player_season_stats(silver.current_box_scores(full))
-    before, _ = queries._split_at(spark, root, queries.INCREMENT_CUT)
-    old = gold.player_season_stats(silver.current_box_scores(silver.refine_history(before)))
-    repeats = lambda df: df.groupBy("source_key").count().filter("count > 1").count() > 0
-    if not repeats(new):
-        want = new.unionByName(old.join(new.select("source_key"), "source_key", "left_anti").select(*new.columns))
-    elif not repeats(old):
-        want = old
-    else:
-        want = None
-    if want is None:
-        assert got.count() == 0
-    else:
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+@pytest.mark.parametrize("job, rows", [("upsert_team_seasons", "team_benchmarks"), ("upsert_player_seasons", "player_season_rows")])
+def test_upserts_keep_only_old_rows_without_a_new_one(spark, root, job, rows):
+    columns, new = duckdb_rows(root, sql.statement(rows))
+    _, old = duckdb_rows(root, sql.statement(rows), "landed_at < TIMESTAMP '2024-03-01'")
+    key = columns.index("source_key")
+    kept = [r for r in old if r[key] not in {n[key] for n in new}]
+    assert compare(spark_rows(getattr(queries, job)(spark, root)), (columns, new + kept)) == []
+
+
+def test_past_season_tables_are_those_of_the_files_landed_by_then(spark, root):
+    got = queries.season_tables_as_of(spark, root)
+    for table, rows in (("team", "team_benchmarks"), ("player", "player_season_rows")):
+        want = duckdb_rows(root, sql.statement(rows), "landed_at <= TIMESTAMP '2024-02-20'")
+        assert compare(spark_rows(got.where(F.col("season_table") == table).select(*want[0])), want) == []
 
 
 def test_parse_stat_records_against_python_json(spark, root):

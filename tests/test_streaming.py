@@ -6,6 +6,7 @@ from boxscores import player_record, snapshots_df, stat_line, stat_lines_df, ts
 from courtline.functions.schemas import STAT_LINE_SCHEMA
 from courtline.plans import gold, silver
 from courtline.plans.history import HistoryTable
+from courtline.plans.season_sums import PlayerSeasonSums
 from courtline.streaming.history_stream import refresh_player_seasons, start_history_stream
 
 G = dict(game=100, home=1, visitor=2, home_score=30, visitor_score=22)
@@ -51,6 +52,6 @@ def test_stream_restart_matches_batch_history(spark, tmp_path):
     assert table.read().exceptAll(expected).count() == 0 and expected.exceptAll(table.read()).count() == 0
     ledger = {r.source_file: r for r in table.ledger().collect()}
     assert len(ledger) == len(files) and ledger[files[-1]].accepted is False
-    stored = spark.read.parquet(seasons_path).select(*gold.PLAYER_SEASON_COLUMNS)
+    stored = PlayerSeasonSums(spark, seasons_path).read()
     want = gold.player_season_stats(silver.current_box_scores(expected))
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
