@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import decontaminate, language_id, license_notices, neighbours, repeated_passages, similar_documents, source_mix, token_files
+from courtline.llm import (
+    decontaminate, language_id, license_notices, neighbours, repeated_passages, secret_scan, similar_documents, source_divergence,
+    source_mix, token_files, whitening,
+)
 from courtline.session import new_work_path
 from courtline.sources.tables import read_table
 
@@ -71,3 +74,25 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's value on each of the 32 leading components, scaled to unit variance."""
+    white = whitening.whiten(read_table(spark, root, "embeddings"))
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("k", "at")
+    return white.select("vec_id", "n", "deviation", "identity_error", values).select(
+        "vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their vocabulary, and the terms that set each apart."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in every document: counts by form, a digest of these, and all spans."""
+    found = secret_scan.secret_spans(read_table(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.FORMS))
+    return found.select("doc_id", *map(count, secret_scan.FORMS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
