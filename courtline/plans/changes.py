@@ -11,14 +11,16 @@ from courtline.functions.schemas import HASHED_NAMES
 def version_changes(history: DataFrame) -> DataFrame:
     """Per player-game with several versions: count, first and last load, changed fields.
 
-    One aggregation per ``source_key`` keeps the first and last version (by
-    ingestion time, then fingerprint) with ``min_by``/``max_by``; the list of
-    changed columns compares them NULL-safely, in ascending name order.
+    Versions are counted first, by a window on the partitioning that the history has
+    already; most player-games have one and go no further. One aggregation per
+    ``source_key`` then keeps the first and last version (by ingestion time, then
+    fingerprint); the list of changed columns compares them NULL-safely, in ascending name order.
     """
+    several = F.count(F.lit(1)).over(Window.partitionBy("source_key"))
     order = F.struct("ingestion_date", "hashed")
     values = F.struct(*HASHED_NAMES)
     grouped = (
-        history.groupBy("source_key")
+        history.withColumn("_versions", several).where("_versions >= 2").groupBy("source_key")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.min_by(values, order).alias("first"),
@@ -26,7 +28,6 @@ def version_changes(history: DataFrame) -> DataFrame:
             F.min_by(F.col("ingestion_date"), order).alias("first_ingestion"),
             F.max_by(F.col("ingestion_date"), order).alias("last_ingestion"),
         )
-        .filter(F.col("versions") >= 2)
     )
     changed = F.filter(
         F.array(

@@ -69,6 +69,18 @@ class HistoryTable:
         """Create the history from a backfill (rows already one per fingerprint)."""
         storage.write_partitioned(rows.select(*HISTORY_NAMES, F.lit(1).cast("bigint").alias("load_no")), self.path)
 
+    def replace(self, rows: DataFrame, seasons: list) -> None:
+        """Replace the stored versions of ``seasons`` by those of ``rows``, a full history stored elsewhere.
+
+        Other seasons are not touched, unless one of these has no rows any more: then the whole table is written anew.
+        """
+        lineage = F.lit(self.last_load() + 1).cast("bigint").alias("load_no")
+        new = rows.select(*HISTORY_NAMES, F.lit(None).cast("string").alias("source_file"), lineage)
+        inside = new.where(storage.in_partitions(storage.PARTITION, seasons))
+        emptied = len(storage.partition_values(inside)) < len(seasons)
+        writer = (new if emptied else inside).write.mode("overwrite").partitionBy(storage.PARTITION)
+        writer.option("partitionOverwriteMode", "static" if emptied else "dynamic").parquet(self.path)
+
     def merge_insert_new(
         self, source: DataFrame, staged: bool = False, seasons: list | None = None
     ) -> tuple[int, DataFrame]:

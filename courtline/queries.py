@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from courtline.plans import bronze, changes, gold, history, ingest, quality, reports, silver, summaries
+from courtline.plans import bronze, changes, gold, history, ingest, players, quality, repair, reports, silver, summaries
 from courtline.session import new_work_path
 from courtline.sources import storage, tables
 
@@ -366,6 +366,17 @@ def latest_player_dimension(spark: SparkSession, root: str) -> DataFrame:
     return changes.latest_player_dimension(tables.player_snapshots(spark, root))
 
 
+def load_player_dimension(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Load the landed player snapshots that are new into the stored dimension and return it.
+
+    The table lies at ``path`` (default: a new folder under the work folder) and keeps every
+    earlier state of a player with its period of validity.
+    """
+    table = players.PlayerDimension(spark, path or new_work_path(spark, "players"))
+    table.load(tables.player_snapshots(spark, root))
+    return table.read()
+
+
 def player_team_changes(spark: SparkSession, root: str) -> DataFrame:
     """Players whose team changed between consecutive snapshots."""
     return changes.player_team_changes(tables.player_snapshots(spark, root))
@@ -521,3 +532,14 @@ def _summarized(spark: SparkSession, root: str) -> summaries.SummaryResult:
 def summarize_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Gold job: build and upsert both season tables; returns the stored player-season table."""
     return _summarized(spark, root).player_rows
+
+
+def repair_clock_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Read clock-style minutes into the stored history and season table, which lost them on load.
+
+    Returns the player-seasons whose minutes or efficiency changed.
+    """
+    table, player_path = history.HistoryTable(spark, new_work_path(spark, "history")), new_work_path(spark, "player-seasons")
+    table.write_initial(_refined(spark, root))
+    storage.upsert(spark, player_path, gold.player_season_rows(silver.current_box_scores(table.read())))
+    return repair.repair_clock_minutes(spark, table, player_path, tables.stat_lines(spark, root), tables.player_snapshots(spark, root))

@@ -1,13 +1,17 @@
 """Season rows, reports and stored sums on hand-made lines (all made up) with known results."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from boxscores import TEAMS, player_record, snapshots_df, stat_line, stat_lines_df, ts
 from courtline.operators.intervals import validity_periods
-from courtline.plans import gold, quality, reports, silver, summaries
+from courtline.plans import gold, quality, repair, reports, silver, summaries
 from courtline.plans.history import HistoryTable
+from courtline.plans.players import PlayerDimension
 from courtline.plans.season_sums import PlayerSeasonSums
+from courtline.sources import storage
 
 ALPHA, BETA = TEAMS[1][4], TEAMS[2][4]
 
@@ -159,6 +163,38 @@ def test_refreshed_seasons_ignore_rows_replaced_in_another_season(spark):
     assert [r.game_id for r in summaries.current_in_seasons(history, [2022]).collect()] == ["101"]
 
 
+# ---- stored dimension and repair ---------------------------------------------------
+
+def test_the_dimension_closes_replaced_states_load_by_load(spark, tmp_path):
+    days = [[player_record(10, 1, "a", ts(1)), player_record(20, 1, "a", ts(1))], [player_record(10, 1, "b", ts(2)), player_record(10, 2, "b", ts(2))],
+            [player_record(10, 2, "c", ts(3)), player_record(20, None, "c", ts(3))], [player_record(10, 1, "d", ts(4))]]
+    want = [(10, 1, 3, ALPHA), (10, 3, 4, BETA), (10, 4, None, ALPHA), (20, 1, 3, ALPHA), (20, 3, None, None)]
+    rows = lambda table: sorted(((r.id, r.valid_from.day, r.valid_to and r.valid_to.day, r.team_full_name) for r in table.read().collect()), key=str)
+    whole, steps = PlayerDimension(spark, str(tmp_path / "whole")), PlayerDimension(spark, str(tmp_path / "steps"))
+    whole.load(snapshots_df(spark, sum(days, [])))
+    for k in range(len(days)):
+        steps.load(snapshots_df(spark, sum(days[: k + 1], [])))
+    steps.load(snapshots_df(spark, days[1]))
+    assert rows(whole) == rows(steps) == sorted(want, key=str)
+
+
+def test_clock_minutes_are_repaired_once_and_only_where_they_occur(spark, tmp_path):
+    lines = stat_lines_df(spark, [
+        stat_line(1, 10, team=1, minutes="34:12", fgm=2, fga=2, **game(100, 2, 2018)), stat_line(2, 10, team=1, minutes="0:00", **game(101, 2, 2018)),
+        stat_line(3, 10, team=1, minutes="20", fgm=1, fga=1, **game(102, 3, 2023))])
+    players = snapshots_df(spark, [player_record(10, 1, "p.json", ts(1))])
+    table, path = HistoryTable(spark, str(tmp_path / "history")), str(tmp_path / "seasons")
+    table.write_initial(silver.refine_history(silver.hashed_batches(lines, players)))
+    storage.upsert(spark, path, gold.player_season_rows(silver.current_box_scores(table.read())))
+    untouched = sorted(os.listdir(tmp_path / "history" / "game_season=2023"))
+    row, = repair.repair_clock_minutes(spark, table, path, lines, players).collect()
+    assert tuple(row) == ("10", 2018, "First10 Last10", 2, None, 17.0, None, pytest.approx(85.91 * 2 / 34))
+    assert sorted(r["min"] for r in table.read().collect()) == [0, 20, 34]
+    assert {r.game_season: r.mpg for r in summaries.read_player_seasons(spark, path).collect()} == {2018: 17.0, 2023: 20.0}
+    assert sorted(os.listdir(tmp_path / "history" / "game_season=2023")) == untouched
+    assert repair.repair_clock_minutes(spark, table, path, lines, players).count() == 0
+
+
 # ---- periods and hot keys ---------------------------------------------------------
 
 def test_periods_grow_with_moves_not_with_days(spark):
