@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.sources.storage import stage
+from courtline.sources.storage import Scratch, stage
 
 
 def component_ids(links: DataFrame) -> DataFrame:
@@ -20,11 +20,17 @@ def component_ids(links: DataFrame) -> DataFrame:
     does so for the smaller neighbours; the links turn into one star per
     component within a logarithmic number of steps. Neighbourhoods are never
     gathered: only their minimum is, by an aggregation with map-side combining.
-    Each step is stored in the work folder, so a lost executor repeats one step.
+    Each step is stored in the work folder, so a lost executor repeats one step;
+    its table is deleted when the next one is there.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = stage(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a != b).distinct(), "links")
-    before = None
+    with Scratch(links.sparkSession, "links") as scratch:
+        edges = scratch.stage(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a != b).distinct(), "0")
+        return stage(_stars(edges, scratch), "components")
+
+
+def _stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    before, turn = None, 0
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -33,7 +39,9 @@ def component_ids(links: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             least.select("u", F.col("m").alias("v")))
-        edges = stage(small.where("u != v").distinct(), "links")
+        turn += 1
+        edges = scratch.stage(small.where("u != v").distinct(), str(turn))
+        scratch.drop(str(turn - 1))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component_id"))

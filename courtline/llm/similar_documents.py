@@ -20,17 +20,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.links import component_ids
 from courtline.llm.textarrays import binary_column, mixed, shingle_sets, slices
-from courtline.sources.storage import stage
+from courtline.operators.salting import SALT, dealt, repeated
+from courtline.sources.storage import Scratch, stage
 
 #: Slots of the table that counts in how many documents a shingle occurs (by hash).
 COUNT_SLOTS = 1 << 20
 COUNT_PART = 1 << 14
-SIGNATURE_BITS = 512
+#: A set's signature has a parity bit for about every shingle, at least so many; twice as many for the next size.
+LEAST_BITS = 512
 #: With so many of its documents, one after the other, all others of a prefix shingle are compared first.
 CENTRES = 3
 
@@ -41,36 +43,40 @@ def _slot_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profiles(size: int):
-    """Per document: set size, two fingerprints of the set and a parity signature; per task: shingle counts."""
+    """Per document: set size, two fingerprints of the set, a parity signature and that folded to the least size; per task: shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, pending, held = np.zeros(COUNT_SLOTS, np.uint64), [], 0
         for batch in batches:
-            n, one, two, parity = [], [], [], []
+            n, one, two, parity, brief = [], [], [], [], []
             for _, shingles in shingle_sets(batch["text"], size):
                 n.append(len(shingles))
                 one.append(shingles.sum(dtype=np.uint64))
                 two.append(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                slots = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS)
+                bits = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else LEAST_BITS
+                slots = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=bits)
                 parity.append(np.packbits(slots & 1).view(np.int64))
+                brief.append(np.bitwise_xor.reduce(parity[-1].reshape(-1, LEAST_BITS // 64), axis=0))
                 pending.append(shingles)
                 held += len(shingles)
                 if held > COUNT_SLOTS:
                     counts += _slot_counts(pending)
                     pending, held = [], 0
             rows = len(n)
-            signature = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * (SIGNATURE_BITS // 64), np.concatenate(parity) if rows else np.zeros(0, np.int64))
+            bounds = np.cumsum([0, *map(len, parity)], dtype=np.int32)
+            signature = pa.ListArray.from_arrays(bounds, np.concatenate(parity) if rows else np.zeros(0, np.int64))
+            folded = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * (LEAST_BITS // 64), np.concatenate(brief) if rows else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                pa.array(np.array(two, np.uint64).view(np.int64)), signature, pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary()),
-            ], names=["doc_id", "n", "one", "two", "signature", "part", "counts"])
+                pa.array(np.array(two, np.uint64).view(np.int64)), signature, folded, pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary()),
+            ], names=["doc_id", "n", "one", "two", "signature", "brief", "part", "counts"])
         if pending:
             counts += _slot_counts(pending)
         parts = counts.reshape(-1, COUNT_PART)
         k = len(parts)
         yield pa.RecordBatch.from_arrays([
-            *(pa.nulls(k, pa.int64()) for _ in range(4)), pa.nulls(k, pa.list_(pa.int64())), pa.array(range(k), pa.int32()), binary_column(list(parts)),
-        ], names=["doc_id", "n", "one", "two", "signature", "part", "counts"])
+            *(pa.nulls(k, pa.int64()) for _ in range(4)), *(pa.nulls(k, pa.list_(pa.int64())) for _ in range(2)), pa.array(range(k), pa.int32()), binary_column(list(parts)),
+        ], names=["doc_id", "n", "one", "two", "signature", "brief", "part", "counts"])
 
     return run
 
@@ -125,50 +131,65 @@ def _prefixes(size: int, threshold: Fraction, rarity):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, *kept: str):
+    """The shingle set of each text, beside the columns ``kept``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 200):
             sets = [s for _, s in shingle_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_column(sets)], names=["doc", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), binary_column(sets)], names=[*kept, "shingles"])
 
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of common shingles of each pair."""
-    for batch in batches:
-        shared = [
-            len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), assume_unique=True))
-            for a, b in zip(batch["a_set"], batch["b_set"])
-        ]
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["a_n"], batch["b_n"], pa.array(shared, pa.int64())], names=["a", "b", "a_n", "b_n", "shared"])
+def _reached(threshold: Fraction):
+    """Keep the pairs whose sets reach the similarity."""
+    # With o common shingles of n1 + n2, the similarity is reached when o * (1 + t) >= t * (n1 + n2).
+    whole, part = threshold.numerator + threshold.denominator, threshold.numerator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for a, b in zip(batch["a_set"], batch["shingles"]):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                linked.append(whole * len(np.intersect1d(a, b, assume_unique=True)) >= part * (len(a) + len(b)))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return run
 
 
 def _alike(a_n: Column, a_sig: Column, b_n: Column, b_sig: Column, t: Fraction) -> Column:
-    """Suffix filter: whether the parities of two sets differ in no more slots than their similarity allows."""
-    differ = sum((F.bit_count(a_sig[k].bitwiseXOR(b_sig[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
-    return (t.numerator + t.denominator) * (a_n + b_n - differ) >= 2 * t.numerator * (a_n + b_n)
+    """Suffix filter: whether the parities of two sets differ in no more slots than their similarity allows.
+
+    A signature with twice as many slots is folded first: slots that fall together add their parities.
+    """
+    half = F.least(F.size(a_sig), F.size(b_sig))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda sig: F.when(F.size(sig) == half, sig).otherwise(F.zip_with(F.slice(sig, 1, half), F.slice(sig, half + 1, half), xor))
+    differ = F.aggregate(F.zip_with(folded(a_sig), folded(b_sig), xor), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    possible = (t.numerator + t.denominator) * (a_n + b_n - differ) >= 2 * t.numerator * (a_n + b_n)
+    # Texts of different lengths meet here only where an id repeats; the whole sets decide then.
+    return F.coalesce(possible, F.lit(True)) | (F.greatest(F.size(a_sig), F.size(b_sig)) > 2 * half)
 
 
-def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, t: Fraction) -> DataFrame:
-    """The pairs (a, b) of documents that reach the similarity.
+def _linked(scratch: Scratch, name: str, pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, t: Fraction) -> DataFrame:
+    """The pairs (a, b) of documents that reach the similarity, stored as ``name``.
 
     The suffix filter comes first: every slot in which the parities of two sets
     differ holds a shingle that only one of them has. The remaining pairs are
-    verified on the whole sets, rebuilt from the texts that still need it.
+    verified on the whole sets, rebuilt from the texts that still need it. Mostly they are few and go to the texts; then only
+    the set of b travels, to where that of a is.
     """
     side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("signature").alias(f"{c}_sig"))
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(
         _alike(F.col("a_n"), F.col("a_sig"), F.col("b_n"), F.col("b_sig"), t))
-    near = stage(near.select("a", "b", "a_n", "b_n"), "candidates")
-    needed = near.select(F.col("a").alias("doc_id")).unionByName(near.select(F.col("b").alias("doc_id"))).distinct()
-    needed = stage(needed, "needed")  # mostly few ids: they go to the texts, not the texts to them
-    sets = stage(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "doc long, shingles binary"), "sets")
-    both = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    # With o common shingles of n1 + n2, the similarity is reached when o * (1 + t) >= t * (n1 + n2).
-    whole, part = t.numerator + t.denominator, t.numerator
-    counted = both.mapInArrow(_shared, "a long, b long, a_n long, b_n long, shared long")
-    return stage(counted.where(whole * F.col("shared") >= part * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "linked")
+    near = scratch.stage(near.select("a", "b").distinct(), f"candidates-{name}")
+    firsts = scratch.stage(near.select("a").distinct(), f"firsts-{name}")
+    first_sets = texts.withColumnRenamed("doc_id", "a").join(firsts, "a", "left_semi").mapInArrow(_sets(size, "a"), "a long, a_set binary")
+    others = texts.withColumnRenamed("doc_id", "b").join(near, "b").select("a", "b", "text").mapInArrow(
+        _sets(size, "a", "b"), "a long, b long, shingles binary")
+    linked = scratch.stage(others.join(first_sets, "a").mapInArrow(_reached(t), "a long, b long").distinct(), f"linked-{name}")
+    scratch.drop(f"candidates-{name}", f"firsts-{name}")
+    return linked
 
 
 def _possible(a_n: Column, a_place: Column, b_n: Column, b_place: Column, t: Fraction) -> Column:
@@ -196,22 +217,30 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: Fracti
     that repeats gets a row for each of its rows and has the links of all its
     texts. An empty table gives an empty result.
     """
+    with Scratch(docs.sparkSession, "similar") as scratch:
+        return stage(_grouped(docs, shingle_words, threshold, scratch), "similar-documents")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    profiles = stage(texts.mapInArrow(
-        _profiles(shingle_words), "doc_id long, n long, one long, two long, signature array<long>, part int, counts binary"), "profiles")
+    profiles = scratch.stage(texts.mapInArrow(
+        _profiles(shingle_words), "doc_id long, n long, one long, two long, signature array<long>, brief array<long>, part int, counts binary"), "profiles")
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(profiles))
     own = profiles.where("part is null").drop("part", "counts")
-    same = own.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("first"))
-    first = stage(own.drop("signature").join(same, ["n", "one", "two"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
-    others = stage(first.where("first != doc_id or n = 0").select("doc_id"), "copies")
+    # Only sets that several documents have are looked up; a large group of copies is dealt over several tasks.
+    same = own.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = dealt(own.drop("signature", "brief")).join(repeated(same.drop("copies")), ["n", "one", "two", SALT], "left")
+    first = scratch.stage(first.select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
+    others = scratch.stage(first.where("first != doc_id or n = 0").select("doc_id"), "copies")
     head_texts = texts.join(others, "doc_id", "left_anti")
 
     entries = head_texts.mapInArrow(_prefixes(shingle_words, threshold, rarity), "gram long, doc long, n int, place int")
-    entries = stage(entries, "prefixes")
-    repeated = entries.groupBy("gram").count().where("count > 1").select("gram")
-    shared = stage(entries.join(repeated, "gram"), "shared-prefixes")
+    # Most shingles occur in one prefix. One shuffle finds those with a neighbour in the order of shingles, and only they are stored.
+    beside = Window.partitionBy("gram").orderBy("doc")
+    shared = entries.withColumn("before", F.lag("doc").over(beside)).withColumn("after", F.lead("doc").over(beside))
+    shared = scratch.stage(shared.where("before is not null or after is not null").drop("before", "after"), "shared-prefixes")
 
-    verified = lambda pairs: _linked(pairs, own, texts, shingle_words, threshold)
+    verified = lambda name, pairs: _linked(scratch, name, pairs, own, texts, shingle_words, threshold)
     groups = None
     for turn in range(CENTRES):
         labelled = shared.withColumn("component_id", F.col("doc")) if groups is None else _labelled(shared, groups)
@@ -220,23 +249,21 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: Fracti
         centres = labelled.groupBy("gram").agg(F.min(centre).alias("c"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
         stars = labelled.join(centres.where("low < high").select("gram", "c"), "gram").where("component_id != c.component_id").where(
             _possible(F.col("n"), F.col("place"), F.col("c.n").cast("long"), F.col("c.place"), threshold))
-        found = verified(stars.select(F.least("c.doc", "doc").alias("a"), F.greatest("c.doc", "doc").alias("b")).distinct())
+        found = verified(str(turn), stars.select(F.least("c.doc", "doc").alias("a"), F.greatest("c.doc", "doc").alias("b")).distinct())
         groups = component_ids(found if groups is None else found.unionByName(groups.toDF("a", "b")))
 
-    labelled = shared.withColumn("component_id", F.col("doc")) if groups is None else _labelled(shared, groups)
+    labelled = _labelled(shared, groups)
     several = labelled.groupBy("gram").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    signatures = own.select(F.col("doc_id").alias("doc"), "signature")
-    open_entries = stage(labelled.join(several.select("gram"), "gram", "left_semi").join(signatures, "doc"), "open-prefixes")
+    signatures = own.select(F.col("doc_id").alias("doc"), "brief")
+    open_entries = scratch.stage(labelled.join(several.select("gram"), "gram", "left_semi").join(signatures, "doc"), "open-prefixes")
+    scratch.drop("shared-prefixes")
     x, y = open_entries.alias("x"), open_entries.alias("y")
     rest = x.join(y, "gram").where("x.component_id < y.component_id").where(
         _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold)).where(
-        _alike(F.col("x.n"), F.col("x.signature"), F.col("y.n"), F.col("y.signature"), threshold))
-    links = verified(rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+        _alike(F.col("x.n"), F.col("x.brief"), F.col("y.n"), F.col("y.brief"), threshold))  # within the join: few pairs leave it
+    links = verified("rest", rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
     several_texts = first.groupBy("doc_id").count().where("count > 1").select("doc_id")
     links = links.unionByName(first.join(several_texts, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    if groups is not None:
-        links = links.unionByName(groups.toDF("a", "b"))
-
-    groups = component_ids(links)
+    groups = component_ids(links.unionByName(groups.toDF("a", "b")))
     return first.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "first").alias("component_id"))
