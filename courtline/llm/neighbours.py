@@ -93,14 +93,22 @@ def _search(forest, size: int, k: int, share: float):
         found = [[], [], []]
         if len(ids) and len(query_ids):
             leaves = forest.value.leaves(vectors)
-            visits = max(1, int(share * TREES * (1 << DEPTH)))
+            every = TREES * (1 << DEPTH)
+            visits = max(1, int(share * every))
+
+            def inside(own: np.ndarray, query_id: int) -> np.ndarray:
+                near = np.zeros(len(ids), bool)
+                for tree in range(TREES):
+                    near |= own[tree][leaves[tree]]
+                return near & (ids != query_id)
+
             for first in range(0, len(queries), 100):
                 chosen = forest.value.first_leaves(queries[first : first + 100], visits)
                 for n, own in enumerate(chosen, first):
-                    near = np.zeros(len(ids), bool)
-                    for tree in range(TREES):
-                        near |= own[tree][leaves[tree]]
-                    near &= ids != query_ids[n]
+                    near, visited = inside(own, query_ids[n]), visits
+                    while near.sum() < k and visited < every:  # go on through the queue
+                        visited = min(every, 2 * visited)
+                        near = inside(forest.value.first_leaves(queries[n : n + 1], visited)[0], query_ids[n])
                     near = np.flatnonzero(near)
                     distance = np.sqrt(((vectors[near] - queries[n]) ** 2).sum(axis=1))
                     best = np.lexsort((ids[near], distance))[:k]
@@ -117,13 +125,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
     Both tables need ``vec_id`` (integer) and ``embedding``; other columns are ignored.
-    ``share`` is the part of all leaves that a query visits; if it finds fewer than ``k``
-    candidates in a group of vectors, only these count. The splits are fitted on at most
+    ``share`` is the part of all leaves that a query visits; where it finds fewer than ``k``
+    candidates there, it goes on until it has them or no leaf is left. The splits are fitted on at most
     10,000 vectors; every vector is indexed.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the distance in double
     precision), ties by smaller ``vec_id``. A query is never its own neighbour. Vectors that are
-    NULL, zero, of another length than the first of the sample, or hold a NULL or
+    NULL, zero, of another length than most (of equally frequent lengths, the largest counts), or hold a NULL or
     non-finite number take no part; nor do rows with a NULL id.
     """
     def usable(df: DataFrame) -> DataFrame:
@@ -131,14 +139,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
         return df.where(F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("embedding", lambda x: x != 0))
 
     rows, asked = usable(vectors), usable(queries)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    common = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     result = "query_id long, vec_id long, score double"
-    if not sample:
+    if common is None:
         found = vectors.sparkSession.createDataFrame([], result)
     else:
-        size = len(sample[0].embedding)
+        size = common["length"]
         rows, asked = rows.where(F.size("embedding") == size), asked.where(F.size("embedding") == size)
-        forest = vectors.sparkSession.sparkContext.broadcast(fit_forest(np.array([r.embedding for r in sample if len(r.embedding) == size])))
+        sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+        forest = vectors.sparkSession.sparkContext.broadcast(fit_forest(np.array([r.embedding for r in sample])))
         groups, blocks = 1 + rows.count() // GROUP_ROWS, 1 + asked.count() // BLOCK_QUERIES
         dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

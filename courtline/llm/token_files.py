@@ -1,4 +1,4 @@
-"""Token ids of a corpus as compressed files, in ascending order of document ids.
+"""Token ids of a corpus as compressed files, in ascending order of document ids or of a column for training order.
 
 A file set is a Parquet folder. Each row is a segment: some whole documents in
 order, one frequency table for their ids, and independent blocks of ids packed by
@@ -124,17 +124,18 @@ def _segments(tokenizer, end_id: int):
     return run
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, order: str = "doc_id") -> None:
     """Encode every whole text, add ``end_id``, and write the ids to a new folder ``path``.
 
-    ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. A
-    NULL text is empty; rows with a NULL id come first, and rows that repeat an id
+    ``docs`` needs ``doc_id`` (integer), ``text`` and the integer column ``order``, by which the
+    documents lie in the files; other columns are ignored. A
+    NULL text is empty; rows without a place in the order come first, and rows that share one
     are ordered by text. An empty table gives a file set without segments.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col(order).cast("long").alias("place"))
+    ordered = texts.repartitionByRange("place").sortWithinPartitions("place", "text").drop("place")
     ordered.mapInArrow(_segments(tokenizer, end_id), FILE_SCHEMA).write.parquet(path)
 
 

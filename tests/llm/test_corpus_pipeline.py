@@ -3,7 +3,9 @@
 from collections import Counter
 
 import corpus_pipeline
+from courtline.llm.decontaminate import benchmark_passages
 from courtline.sources.storage import stage
+from courtline.sources.tables import read_table
 
 
 def test_unlabelled_documents_are_kept(spark, documents):
@@ -24,3 +26,24 @@ def test_ids_may_repeat_or_be_missing(spark):
     # Repeats that reach the mixing stage are rows of their own.
     repeated = spark.createDataFrame([(7, text(0), "s")] * 4, "doc_id long, text string, source string")
     assert corpus_pipeline.mixed_sources(spark, repeated, "").count() == 6
+
+
+def test_language_and_training_order_take_effect(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    docs = read_table(spark, root, "documents")
+    monkeypatch.setattr(corpus_pipeline, "LEAST_SCORE", 0.9)
+    strict = stage(corpus_pipeline.known_language(spark, docs, root), "strict")
+    monkeypatch.undo()
+    kept = stage(corpus_pipeline.known_language(spark, docs, root), "kept")
+    assert 0 < strict.count() < kept.count() <= docs.count()
+    mixed = stage(corpus_pipeline.mixed_sources(spark, kept, root), "mixed")
+    order = [r.doc_id for r in mixed.orderBy(corpus_pipeline.ROW).collect()]
+    index = corpus_pipeline.tokens(spark, mixed, root).orderBy("start").collect()
+    assert [r.doc_id for r in index] == order != sorted(order)
+
+
+def test_all_stages_run(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    index = corpus_pipeline.run(spark, root).collect()
+    contaminated = {r.doc_id for r in benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).where("n_hit > 0").collect()}
+    assert index and contaminated and not contaminated & {r.doc_id for r in index}

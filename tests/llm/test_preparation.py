@@ -144,6 +144,17 @@ def test_chats_can_be_read_back(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows, found", [(1, 0), (5, 4), (30, 10)])
+def test_small_tables_give_all_candidates(spark, rows, found):
+    vectors = np.random.default_rng(rows).normal(size=(rows, 8))
+    data = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(100, [1.0, 2.0])]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>").withColumn("rank", F.lit("clash"))
+    got = sorted((r["rank"], r.vec_id) for r in nearest_neighbours(table, table.where("vec_id = 0")).collect())
+    assert len(got) == found
+    if rows == 5:
+        assert [i for _, i in got] == (1 + np.argsort(((vectors[1:] - vectors[0]) ** 2).sum(axis=1))).tolist()
+
+
 def test_neighbours_reach_the_recall(spark):
     vectors = np.random.default_rng(4).normal(size=(3000, 24))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
