@@ -20,8 +20,10 @@ from courtline.sources.storage import stage
 from courtline.sources.tables import read_table
 
 
-#: The number of a row, unique and stored with it.
+#: The number of a row, unique and stored with it. After mixing it is the row's position in training.
 ROW = "corpus_row"
+#: Texts of which even the best language is less certain than this are noise to all of them.
+LEAST_SCORE = 0.35
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose language can be told; empty texts and texts without a letter go.
+    """Keep the documents whose language can be told; texts without a letter and texts like no language's go.
 
     Without a labelled document no language can be learned; all texts with a letter are kept then.
     """
@@ -49,7 +51,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     found = language_id.predict_languages(_by_row(docs), model)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    return _without(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_SCORE)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -72,13 +74,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights, in training order."""
     docs = _numbered(docs)
     copies = source_mix.mix_sources(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.explode("positions").alias("position"))
-    return docs.join(copies, ROW).repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    mixed = docs.join(copies, ROW).repartitionByRange("position").sortWithinPartitions("position")
+    return mixed.withColumn(ROW, F.monotonically_increasing_id()).select(*docs.columns)  # numbers rise with the sorted rows
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the token files and return where each document lies in them."""
-    path = new_work_path(spark, "corpus")
-    token_files.write_token_files(docs, path, default_tokenizer())
+    """Write the token files in training order and return where each document lies in them."""
+    docs, path = _numbered(docs), new_work_path(spark, "corpus")
+    token_files.write_token_files(docs, path, default_tokenizer(), order=ROW)
     return token_files.read_token_files(spark, path, with_ids=False).drop("ids")
 
 
