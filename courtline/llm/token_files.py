@@ -13,18 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.interleaved_ans import BLOCK, decode_block, decoding_table, encode_block, frequency_table
 
-#: Ids per segment, and words that a task remembers with their ids.
+#: Ids per segment, words that a task remembers with their ids, and bytes of text that it encodes at once.
 SEGMENT = 4 * BLOCK
 KNOWN_WORDS = 500_000
+SLICE_BYTES = 8 << 20
 
 #: Letters below this one have one form in any normalization.
 LATIN_END = "\u0250"
+#: Marks that, behind a word, are mostly tokens of their own.
+END_MARKS = ".,;:!?#$%&*"
 
 _BLOCK_TYPE = pa.struct([("n", pa.int64()), ("states", pa.binary()), ("bounds", pa.list_(pa.int64())), ("words", pa.binary()), ("crc32", pa.int64())])
 FILE_SCHEMA = (
@@ -41,14 +45,15 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.wordwise = ids("Ab \n ab.c\td") == ids("Ab") + ids("ab.c") + ids("d") and not ids(" ")
-        #: Whether case makes no difference and a full stop or comma behind a word is a token of its own.
-        self.ends = {end: self._ids([end])[0] for end in ".,"}
+        self.wordwise = ids("Ab \n ab.c\td\r\v\fe") == ids("Ab") + ids("ab.c") + ids("d") + ids("e") and not ids(" ")
+        #: Ids of the marks met behind words so far.
+        self.ends = {end: self._ids([end])[0] for end in ["", *END_MARKS, "!!", "$$$", ",%%%", END_MARKS]}
         self.known: dict[str, bytes] = {"": b""}
         #: How the model spells letters beyond ASCII.
         self.letters = {}
         if self.wordwise:
             self.letters = {ord(c): "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in map(chr, range(170, ord(LATIN_END))) if c.isalpha()}
+        #: Whether case makes no difference and marks behind a word have the ids that they have alone.
         self.stems = self.wordwise and all(self._ids(["Abñé" + end])[0] == self._stem_ids("abñé") + ids for end, ids in self.ends.items())
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -69,11 +74,17 @@ class TextEncoder:
             self.known = {"": b""}
         others = []
         for word in words:
-            end = self.ends.get(word[-1])
-            stem = word[:-1] if end else word
+            stem = word.rstrip(END_MARKS)
             lower = stem.lower()
             if self.stems and lower.isalpha() and max(lower) < LATIN_END:
-                self.known[word] = self._stem_ids(lower) + (end or b"")
+                end = word[len(stem) :]
+                if end not in self.ends:
+                    marks = self._ids([end])[0]
+                    if len(end) > 8:  # long runs seldom repeat
+                        self.known[word] = self._stem_ids(lower) + marks
+                        continue
+                    self.ends[end] = marks
+                self.known[word] = self._stem_ids(lower) + self.ends[end]
             else:
                 others.append(word)
         self.known.update(zip(others, self._ids(others)))
@@ -91,6 +102,26 @@ class TextEncoder:
                 found[k] = [x if x is not None else self.known[w] for w, x in zip(words[k], found[k])]
         return [b"".join(ids) for ids in found]
 
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        """As ``encode``, for many texts at once."""
+        if not self.wordwise:
+            return self._ids(texts.to_pylist())
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        # Python sees each distinct word once; Arrow puts the ids of all words in line.
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.to_pylist()
+        found = list(map(self.known.get, distinct))
+        if None in found:
+            self._learn({w for w, ids in zip(distinct, found) if ids is None})
+            found = [self.known[w] if ids is None else ids for w, ids in zip(distinct, found)]
+        line = pa.array(found, pa.large_binary()).take(places.indices)
+        if not len(line):
+            return [b""] * len(texts)
+        _, ends, ids = line.buffers()
+        bounds = np.frombuffer(ends, np.int64)[np.asarray(words.offsets)].tolist()
+        ids = memoryview(ids or b"")
+        return [bytes(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+
 
 def _segments(tokenizer, end_id: int):
     def segment(part: int, number: int, docs: list[int], pieces: list[bytes]) -> pa.RecordBatch:
@@ -108,10 +139,12 @@ def _segments(tokenizer, end_id: int):
         end = np.array([end_id], np.uint32).tobytes()
         number, docs, pieces, held = 0, [], [], 0
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                some = batch.slice(k, 256)
-                found = encoder.encode([t or "" for t in some["text"].to_pylist()])
-                for doc, ids in zip(some["doc_id"].to_pylist(), found):
+            texts = pc.fill_null(batch["text"], "")
+            full = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(batch)]
+            for first, last in zip(cuts, cuts[1:]):
+                found = encoder.encode_column(texts[first:last])
+                for doc, ids in zip(batch["doc_id"][first:last].to_pylist(), found):
                     docs.append(doc)
                     pieces.append(ids + end)
                     held += len(ids) // 4 + 1

@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +19,7 @@ from courtline.llm.license_notices import license_notices, notice_templates
 from courtline.llm.license_texts import license_texts
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.source_mix import mix_sources
-from courtline.llm.token_files import read_token_files, write_token_files
+from courtline.llm.token_files import TextEncoder, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,14 @@ def test_interleaved_ans_round_trip():
                 interleaved_ans.decode_block(block | {"crc32": block["crc32"] ^ 1}, symbols, shares, slots)
 
 
+def test_whole_columns_have_the_ids_of_the_tokenizer(tokenizer_file):
+    texts = ["left out", "Hi...!! ab.,", "été$%&*. q.!q.!", "a\r\nb\x0bc\x0cd", "", " ", "don't I'LL 12.5 </s>", "x;:?# " + "z" + "!" * 40, "\x85 İstanbul <|endoftext|>", ""]
+    encoder, tokenizer = TextEncoder(Path(tokenizer_file).read_text()), Tokenizer.from_file(tokenizer_file)
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts[1:]]
+    assert encoder.encode_column(pa.array(texts)[1:]) == encoder.encode(texts[1:]) == want
+    assert encoder.encode_column(pa.array([], pa.string())) == [] and encoder.encode_column(pa.array(["", ""])) == [b"", b""]
+
+
 def test_token_files(spark, documents, no_documents, corpus, tokenizer_file, tmp_path):
     tokenizer, start, want = Tokenizer.from_file(tokenizer_file), 0, {}
     for i, text in corpus:
