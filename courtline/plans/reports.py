@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.operators.nearest import nearest_in_group, standardised
 from courtline.operators.stats import (
     correlation_matrix,
     describe,
@@ -227,6 +228,16 @@ def season_leaders(player_seasons: DataFrame, places: int = 10) -> DataFrame:
         "game_season", "category", "player_id", "rank", "player", "team_full_name_current", "value")
 
 
+def similar_players(player_seasons: DataFrame, places: int = 10) -> DataFrame:
+    """For every regular player, those of the same season with the most similar efficiency and per-game rates.
+
+    The measures are standardised within the season, so that each counts alike.
+    Rows that lack one of them or the player's id take no part.
+    """
+    regulars = regular_players(player_seasons).select("game_season", "player_id", *CORRELATED_METRICS).dropna()
+    return nearest_in_group(standardised(regulars, "game_season", CORRELATED_METRICS), "game_season", "player_id", CORRELATED_METRICS, places)
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, for a quick look; no order is implied."""
     return df.limit(n)

@@ -312,6 +312,11 @@ def season_leaders(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_leaders(_player_season_rows(spark, root))
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most similar players of the same season for every regular player."""
+    return reports.similar_players(_player_season_rows(spark, root))
+
+
 def duplicate_player_season_keys(spark: SparkSession, root: str) -> DataFrame:
     """Player-season keys that occur more than once."""
     return reports.duplicate_player_season_keys(player_season_stats(spark, root))

@@ -1,10 +1,15 @@
 """Flattening, minutes parsing, fingerprints and statistics on rows built here."""
 
+import math
+import random
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.columns import minutes_played
+from courtline.operators import nearest
 from courtline.operators.flatten import ColumnNameClash, flatten
 from courtline.operators.stats import correlation_matrix, describe
 from courtline.plans.silver import fingerprint
@@ -82,3 +87,23 @@ def test_describe_is_typed(spark):
     assert row.stddev == pytest.approx(2 ** 0.5)
     single = describe(df.filter(F.col("v") == 1.0), ["v"]).collect()[0]
     assert single.stddev is None
+
+
+def test_nearest_rows_in_blocks_equal_a_full_comparison(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(g, str(n), float(rng.randrange(4)), float(rng.randrange(4)), 7.0) for g, size in ((1, 60), (2, 3), (3, 1)) for n in range(size)]
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 16)
+    df = spark.createDataFrame(rows, "g int, id string, x double, y double, same double")
+    scaled = nearest.standardised(df, "g", ["x", "y", "same"])
+    points = {(r.g, r.id): (r.x, r.y, r.same) for r in scaled.collect()}
+    for g in (1, 2):
+        xs = [r[2] for r in rows if r[0] == g]
+        assert points[g, "0"][0] == pytest.approx((xs[0] - statistics.mean(xs)) / statistics.stdev(xs) if len(set(xs)) > 1 else 0)
+    assert all(p[2] == 0 for p in points.values()) and points[3, "0"] == (0, 0, 0)
+    want = {}
+    for (g, own), p in points.items():
+        others = sorted((round(math.dist(p, q), 9), other) for (h, other), q in points.items() if h == g and other != own)
+        want |= {(g, own, k): other for k, (_, other) in enumerate(others[:5], 1)}
+    got = nearest.nearest_in_group(scaled, "g", "id", ["x", "y", "same"], 5).collect()
+    assert {(r.g, r.id, r.position): r.similar_id for r in got} == want and len(got) == len(want)
+    assert all(r.distance == pytest.approx(math.dist(points[r.g, r.id], points[r.g, r.similar_id])) for r in got)
