@@ -121,3 +121,18 @@ def test_the_history_job_loads_only_new_files(spark, data_dir, tmp_path):
     files = HistoryTable(spark, path).ledger().count()
     assert queries.refine_box_scores(spark, f"{data_dir}/sf0.001", path).count() == first > 0
     assert HistoryTable(spark, path).ledger().count() == files > 0
+
+
+def test_many_team_periods_give_the_same_history(spark, monkeypatch):
+    lines, players = sequence(spark)
+    rows = lambda: sorted(map(str, silver.refine_history(silver.hashed_batches(lines, players)).collect()))
+    sent = rows()
+    monkeypatch.setattr(silver, "SENT_PERIODS", 0)
+    assert rows() == sent and sent
+
+
+def test_file_check_counts_repeats_once(spark):
+    lines, players = sequence(spark)
+    checks = silver.validate_unique_ids(silver.hashed_batches(lines, players)).collect()
+    assert {r.source_file: (r.rows, r.distinct_ids, r.passed) for r in checks} == {
+        **{f"f{n}.json": (1, 1, True) for n in range(1, 5)}, "f5.json": (2, 1, False)}

@@ -1,5 +1,9 @@
 """Physical plans: top-1 windows limit before the shuffle, filters reach the scan, no Python."""
 
+import re
+
+import pytest
+
 from courtline import queries
 from courtline.plans import silver
 
@@ -41,3 +45,24 @@ def test_history_join_reads_only_needed_columns(spark, data_dir):
     flat = silver.flatten_stat_lines(tables.stat_lines(spark, f"{data_dir}/sf0.001")).select("id", "player_id")
     plan = plan_text(flat)
     assert "ReadSchema: struct<id:bigint,player:struct<id:bigint>>" in plan
+
+
+def test_stat_lines_are_shuffled_once(spark, data_dir):
+    plan = plan_text(queries.current_box_scores(spark, f"{data_dir}/sf0.001"))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert keys.count("source_key") == 1 and not {"ast", "player_id"} & set(keys)
+
+
+#: Jobs that send the teams of players to the stat lines, not the lines to the teams.
+JOBS = [
+    "current_box_scores",
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_lines_stay_where_they_were_read(spark, data_dir, monkeypatch, job):
+    def dealt(_df):
+        raise AssertionError("the stat lines are shuffled for a small table")
+
+    monkeypatch.setattr(silver, "dealt", dealt)
+    assert getattr(queries, job)(spark, f"{data_dir}/sf0.001").columns
