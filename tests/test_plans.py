@@ -56,6 +56,7 @@ def test_stat_lines_are_shuffled_once(spark, data_dir):
 #: Jobs that send the teams of players to the stat lines, not the lines to the teams.
 JOBS = [
     "current_box_scores",
+    "team_standings",
 ]
 
 
