@@ -57,6 +57,7 @@ def test_stat_lines_are_shuffled_once(spark, data_dir):
 JOBS = [
     "current_box_scores",
     "team_standings",
+    "upsert_player_seasons",
 ]
 
 
