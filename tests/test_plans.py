@@ -58,6 +58,7 @@ JOBS = [
     "current_box_scores",
     "team_standings",
     "upsert_player_seasons",
+    "version_changes",
 ]
 
 
