@@ -59,6 +59,7 @@ JOBS = [
     "team_standings",
     "upsert_player_seasons",
     "version_changes",
+    "player_history",
 ]
 
 
