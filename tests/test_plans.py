@@ -60,6 +60,7 @@ JOBS = [
     "upsert_player_seasons",
     "version_changes",
     "player_history",
+    "preview_rows",
 ]
 
 
