@@ -61,6 +61,7 @@ JOBS = [
     "version_changes",
     "player_history",
     "preview_rows",
+    "repair_clock_minutes",
 ]
 
 
