@@ -62,6 +62,7 @@ JOBS = [
     "player_history",
     "preview_rows",
     "repair_clock_minutes",
+    "season_efficiency_report",
 ]
 
 
