@@ -63,6 +63,7 @@ JOBS = [
     "preview_rows",
     "repair_clock_minutes",
     "season_efficiency_report",
+    "summarize_seasons",
 ]
 
 
