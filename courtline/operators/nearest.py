@@ -7,9 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a group whose nearest ones are sought in one task, and distances that it holds at once.
-BLOCK_ROWS = 2048
-HELD_DISTANCES = 1 << 20
+#: Rows of a group whose nearest ones are sought in one task, and rows of the group that are ruled out together.
+BLOCK_ROWS = 16384
+BOX_ROWS = 256
+#: Places go by distances rounded to so many decimals.
+DECIMALS = 9
 
 
 def standardised(df: DataFrame, group: str, measures: list[str]) -> DataFrame:
@@ -21,24 +23,49 @@ def standardised(df: DataFrame, group: str, measures: list[str]) -> DataFrame:
     return df.join(stats, group).select(*rest, *[scaled(m).alias(m) for m in measures])
 
 
+def _boxes(points: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers of ``points`` in boxes of at most ``size`` rows (more, if equal), halved along the widest side."""
+    left, boxes = [np.arange(len(points))], []
+    while left:
+        rows = left.pop()
+        width = np.ptp(points[rows], axis=0) if len(rows) > size else np.zeros(1)
+        if not width.max() > 0:
+            boxes.append(rows)
+            continue
+        half = len(rows) // 2
+        rows = rows[np.argpartition(points[rows, width.argmax()], half)]
+        left += [rows[:half], rows[half:]]
+    return boxes
+
+
 def _search(group: str, key: str, measures: list[str], k: int):
     def run(some: pd.DataFrame, every: pd.DataFrame) -> pd.DataFrame:
         every = every.sort_values(key, ignore_index=True)
-        keys, points = every[key].to_numpy(), every[measures].to_numpy(float)
-        found = []
-        step = max(1, HELD_DISTANCES // max(1, len(every)))
-        for first in range(0, len(some), step):
-            part = some.iloc[first : first + step]
-            squares = np.zeros((len(part), len(every)))
-            for m, values in zip(measures, points.T):
-                squares += (part[m].to_numpy(float)[:, None] - values) ** 2
-            for own, distance in zip(part[key], np.sqrt(squares)):
-                rounded = np.where(keys == own, np.inf, distance.round(9))
-                count = min(k, len(every) - 1)
-                if count:
-                    near = np.flatnonzero(rounded <= np.partition(rounded, count - 1)[count - 1])
-                    near = near[np.argsort(rounded[near], kind="stable")][:count]
-                    found += [(some[group].iloc[0], own, place, keys[n], distance[n]) for place, n in enumerate(near, 1)]
+        keys, points, count = every[key].to_numpy(), every[measures].to_numpy(float), min(k, len(every) - 1)
+        if not len(some) or count < 1:
+            return pd.DataFrame([], columns=[group, key, "position", f"similar_{key}", "distance"])
+        # Every box holds more than k rows, so the closest one bounds the distance of the last place.
+        boxes = _boxes(points, max(BOX_ROWS, 4 * (k + 1)))
+        low, high = (np.array([f(points[rows], axis=0) for rows in boxes]) for f in (np.min, np.max))
+        columns = np.ascontiguousarray(points.T)
+
+        def distances(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.add.reduce((columns[:, rows] - point[:, None]) ** 2, axis=0))
+
+        found, season = [], some[group].iloc[0]
+        places = np.searchsorted(keys, some[key].to_numpy())
+        for own, point in zip(places, some[measures].to_numpy(float)):
+            gaps = np.maximum(np.maximum(low - point, point - high), 0)
+            away = np.sqrt((gaps**2).sum(axis=1))
+            first = boxes[away.argmin()]
+            bound = np.partition(distances(first[first != own], point), count - 1)[count - 1] + 2 * 10.0**-DECIMALS
+            rows = np.concatenate([boxes[b] for b in np.flatnonzero(away <= bound * (1 + 1e-9))])
+            rows = rows[rows != own]
+            distance = distances(rows, point)
+            near = distance <= bound
+            rows, distance = rows[near], distance[near]
+            best = np.lexsort((rows, distance.round(DECIMALS)))[:count]
+            found += [(season, keys[own], place, keys[rows[n]], distance[n]) for place, n in enumerate(best, 1)]
         return pd.DataFrame(found, columns=[group, key, "position", f"similar_{key}", "distance"])
 
     return run
@@ -49,7 +76,7 @@ def nearest_in_group(df: DataFrame, group: str, key: str, measures: list[str], k
 
     ``key`` is a text column, unique in a group. Places go by the distance rounded to nine decimals, then by
     ``key``. Large groups are dealt out in blocks of about ``BLOCK_ROWS`` rows, each of which
-    meets the whole group; a task holds the measures of one group.
+    meets the whole group; a task holds the measures of one group and passes over boxes of rows that lie too far off.
     """
     rows = df.select(group, key, *measures)
     blocks = rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_blocks"))

@@ -64,6 +64,7 @@ JOBS = [
     "repair_clock_minutes",
     "season_efficiency_report",
     "summarize_seasons",
+    "similar_players",
 ]
 
 
