@@ -65,6 +65,7 @@ JOBS = [
     "season_efficiency_report",
     "summarize_seasons",
     "similar_players",
+    "refresh_changed_seasons",
 ]
 
 
