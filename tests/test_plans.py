@@ -66,6 +66,7 @@ JOBS = [
     "summarize_seasons",
     "similar_players",
     "refresh_changed_seasons",
+    "team_wins",
 ]
 
 
