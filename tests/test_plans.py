@@ -67,6 +67,7 @@ JOBS = [
     "similar_players",
     "refresh_changed_seasons",
     "team_wins",
+    "upsert_team_seasons",
 ]
 
 
