@@ -68,6 +68,7 @@ JOBS = [
     "refresh_changed_seasons",
     "team_wins",
     "upsert_team_seasons",
+    "top_teams_by_wins",
 ]
 
 
