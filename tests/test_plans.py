@@ -69,6 +69,7 @@ JOBS = [
     "team_wins",
     "upsert_team_seasons",
     "top_teams_by_wins",
+    "team_vs_league",
 ]
 
 
