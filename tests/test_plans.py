@@ -70,6 +70,7 @@ JOBS = [
     "upsert_team_seasons",
     "top_teams_by_wins",
     "team_vs_league",
+    "team_benchmarks",
 ]
 
 
