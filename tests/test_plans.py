@@ -71,6 +71,7 @@ JOBS = [
     "top_teams_by_wins",
     "team_vs_league",
     "team_benchmarks",
+    "top_team_games",
 ]
 
 
