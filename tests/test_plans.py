@@ -72,6 +72,7 @@ JOBS = [
     "team_vs_league",
     "team_benchmarks",
     "top_team_games",
+    "top_teams_average",
 ]
 
 
