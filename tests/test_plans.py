@@ -73,6 +73,7 @@ JOBS = [
     "team_benchmarks",
     "top_team_games",
     "top_teams_average",
+    "player_game_log",
 ]
 
 
