@@ -74,6 +74,7 @@ JOBS = [
     "top_team_games",
     "top_teams_average",
     "player_game_log",
+    "season_leaders",
 ]
 
 
