@@ -75,6 +75,7 @@ JOBS = [
     "top_teams_average",
     "player_game_log",
     "season_leaders",
+    "player_efficiency_trend",
 ]
 
 
