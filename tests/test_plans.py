@@ -77,6 +77,7 @@ JOBS = [
     "season_leaders",
     "player_efficiency_trend",
     "player_season_stats",
+    "active_players",
 ]
 
 
