@@ -79,6 +79,7 @@ JOBS = [
     "player_season_stats",
     "active_players",
     "metric_correlations",
+    "team_efficiency_report",
 ]
 
 
