@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from boxscores import golden
 
 from courtline import queries
 from courtline.plans import silver
@@ -90,3 +91,22 @@ def test_lines_stay_where_they_were_read(spark, data_dir, monkeypatch, job):
 
     monkeypatch.setattr(silver, "dealt", dealt)
     assert getattr(queries, job)(spark, f"{data_dir}/sf0.001").columns
+
+
+#: Jobs that read the current view from a stored history with marks.
+MARKED_JOBS = [
+    "team_efficiency_report",
+]
+
+
+@pytest.mark.parametrize("job", MARKED_JOBS)
+def test_current_rows_are_not_searched_in_a_stored_history(spark, tmp_path, monkeypatch, job):
+    lines, snapshots = golden(spark)
+    lines.write.parquet(f"{tmp_path}/stat_lines.parquet")
+    snapshots.write.parquet(f"{tmp_path}/player_snapshots.parquet")
+
+    def search(_history):
+        raise AssertionError("the stored history is shuffled for its current rows")
+
+    monkeypatch.setattr(silver, "current_box_scores", search)
+    assert getattr(queries, job)(spark, str(tmp_path)).columns
