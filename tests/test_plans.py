@@ -97,6 +97,7 @@ def test_lines_stay_where_they_were_read(spark, data_dir, monkeypatch, job):
 MARKED_JOBS = [
     "team_efficiency_report",
     "upsert_team_seasons",
+    "team_vs_league",
 ]
 
 
