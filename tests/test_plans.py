@@ -98,6 +98,7 @@ MARKED_JOBS = [
     "team_efficiency_report",
     "upsert_team_seasons",
     "team_vs_league",
+    "team_benchmarks",
 ]
 
 
