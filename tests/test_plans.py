@@ -99,6 +99,7 @@ MARKED_JOBS = [
     "upsert_team_seasons",
     "team_vs_league",
     "team_benchmarks",
+    "top_team_games",
 ]
 
 
