@@ -195,6 +195,18 @@ def test_clock_minutes_are_repaired_once_and_only_where_they_occur(spark, tmp_pa
     assert repair.repair_clock_minutes(spark, table, path, lines, players).count() == 0
 
 
+def test_a_repair_finds_current_rows_once_before_and_once_after(spark, tmp_path, monkeypatch):
+    lines = stat_lines_df(spark, [stat_line(1, 10, team=1, minutes="34:12", **game(100, 2, 2018))])
+    players = snapshots_df(spark, [player_record(10, 1, "p.json", ts(1))])
+    table, path = HistoryTable(spark, str(tmp_path / "history")), str(tmp_path / "seasons")
+    table.write_initial(silver.refine_history(silver.hashed_batches(lines, players)))
+    found, find = [], summaries.current_in_seasons
+    monkeypatch.setattr(summaries, "current_in_seasons", lambda history, seasons: found.append(seasons) or find(history, seasons))
+    assert repair.repair_clock_minutes(spark, table, path, lines, players).count() == 1
+    assert found == [[2018], [2018]]
+    assert [r.mpg for r in summaries.read_player_seasons(spark, path).collect()] == [34.0]
+
+
 # ---- periods and hot keys ---------------------------------------------------------
 
 def test_periods_grow_with_moves_not_with_days(spark):
